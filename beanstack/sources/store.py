@@ -80,10 +80,43 @@ class WarehouseStore:
         fs, path = _hadoop_path(self.spark, self.table_path(name, version))
         return fs.exists(path)
 
-    def begin(self) -> "StoreVersion":
-        """Start writing a new, invisible version."""
-        existing = _versions(self.spark, self.root, committed_only=False)
-        return StoreVersion(self, (existing[-1] if existing else 0) + 1)
+    def version_has(self, name: str, version: int) -> bool:
+        fs, path = _hadoop_path(self.spark, f"{self._dir(version)}/{name}")
+        return fs.exists(path)
+
+    def committed_versions(self) -> list[int]:
+        return _versions(self.spark, self.root, committed_only=True)
+
+    def begin(self, number: int | None = None) -> "StoreVersion":
+        """Start writing a new, invisible version (the next number unless given).
+
+        Writing a version number again replaces whatever an earlier, unfinished
+        attempt left there; committed versions must not be rewritten.
+        """
+        if number is None:
+            existing = _versions(self.spark, self.root, committed_only=False)
+            number = (existing[-1] if existing else 0) + 1
+        return StoreVersion(self, number)
+
+    def is_committed(self, number: int) -> bool:
+        fs, marker = _hadoop_path(self.spark, f"{self._dir(number)}/{MARKER}")
+        return fs.exists(marker)
+
+    def read_all(self, name: str, schema=None) -> DataFrame:
+        """Union of ``name`` over every committed version (append-only tables)."""
+        paths = [f"{self._dir(v)}/{name}" for v in self.committed_versions()]
+        fs = None
+        kept = []
+        for p in paths:
+            fs, hp = _hadoop_path(self.spark, p)
+            if fs.exists(hp):
+                kept.append(p)
+        if not kept:
+            if schema is None:
+                raise FileNotFoundError(f"no committed {name} in {self.root}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*kept)
 
 
 class StoreVersion:

@@ -69,13 +69,18 @@ def _bit_set(mask: Column, i: Column) -> Column:
 
 
 def _with_group(df: DataFrame, group: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
+    """Add ``__group``, a null-safe join key for the group columns (a constant without groups).
+
+    Returns the frame and the columns to group by (the group columns and the key).
+    """
     if group:
-        return df, list(group)
-    return df.withColumn(_G, F.lit(0)), [_G]
+        key = F.to_json(F.struct(*[F.col(c) for c in group]))
+        return df.withColumn(_G, key), [*group, _G]
+    return df.withColumn(_G, F.lit("")), [_G]
 
 
 def _drop_group(df: DataFrame, group: tuple[str, ...]) -> DataFrame:
-    return df if group else df.drop(_G)
+    return df.drop(_G)
 
 
 def _at_least(count: Column, share: float | Decimal, total: Column) -> Column:
@@ -141,12 +146,13 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.08, min_baskets
               .where(F.col("n") >= min_baskets))
     totals = maybe_broadcast(totals)
     # Prune items that cannot be part of any frequent itemset.
+    n_of = totals.select(_G, "n")
     item_counts = (multi.select(*keys, F.explode("items").alias("item"))
-                   .groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("c"))
-                   .join(totals, keys)
+                   .groupBy(_G, "item").agg(F.count(F.lit(1)).alias("c"))
+                   .join(n_of, _G)
                    .where(_at_least(F.col("c"), min_support, F.col("n")))
-                   .groupBy(*keys).agg(F.collect_set("item").alias("frequent")))
-    pruned = (multi.join(maybe_broadcast(item_counts), keys)
+                   .groupBy(_G).agg(F.collect_set("item").alias("frequent")))
+    pruned = (multi.join(maybe_broadcast(item_counts), _G)
               .select(*keys, F.array_intersect("items", "frequent").alias("items"))
               .where(F.size("items") >= 1))
     weighted = pruned.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("weight"))
@@ -154,8 +160,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.08, min_baskets
     if largest <= MAX_ENUMERATED_ITEMS:
         counts = _subset_counts(weighted, keys)
     else:
-        counts = _fpgrowth_counts(multi.join(totals.select(*keys), keys), keys, min_support)
-    frequent = (counts.join(totals, keys)
+        counts = _fpgrowth_counts(multi.join(totals.select(_G), _G), keys, min_support)
+    frequent = (counts.join(n_of, _G)
                 .where(_at_least(F.col("basket_count"), min_support, F.col("n")))
                 .select(*keys, "items", F.col("basket_count").cast("long"),
                         (F.col("basket_count") / F.col("n")).alias("support"), "n"))
@@ -182,12 +188,12 @@ def association_rules(itemsets: DataFrame, min_lift: float = 0.9,
         .alias("antecedent"),
         F.filter("items", lambda x, i: ~_bit_set(F.col("mask"), i))
         .alias("consequent"))
-    lookup = maybe_broadcast(df.select(*keys, "items", "basket_count"))
-    a = lookup.select(*keys, F.col("items").alias("antecedent"),
+    lookup = maybe_broadcast(df.select(_G, "items", "basket_count"))
+    a = lookup.select(_G, F.col("items").alias("antecedent"),
                       F.col("basket_count").alias("count_a"))
-    c = lookup.select(*keys, F.col("items").alias("consequent"),
+    c = lookup.select(_G, F.col("items").alias("consequent"),
                       F.col("basket_count").alias("count_c"))
-    rules = sides.join(a, [*keys, "antecedent"]).join(c, [*keys, "consequent"])
+    rules = sides.join(a, [_G, "antecedent"]).join(c, [_G, "consequent"])
     product = F.col("count_a").cast("decimal(38,0)") * F.col("count_c").cast("decimal(38,0)")
     together = F.col("n").cast("decimal(38,0)") * F.col("basket_count").cast("decimal(38,0)")
     kept = rules.where(_lift_at_least(together, product, min_lift))

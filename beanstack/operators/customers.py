@@ -17,7 +17,7 @@ def customer_features(view: DataFrame, default_loyalty: str = "No") -> DataFrame
     return view.groupBy("customer_id").agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast(SUM_DECIMAL).alias("total_spent"),
         F.count(F.lit(1)).alias("total_orders"),
-        F.avg("sales_amount").cast("double").alias("avg_order"),
+        F.avg(F.col("sales_amount").cast("double")).alias("avg_order"),
         F.coalesce(F.max("loyalty_card"), F.lit(default_loyalty)).alias("loyalty"),
     )
 

@@ -133,18 +133,18 @@ def dimension_rejects(clean_customers: DataFrame, clean_products: DataFrame,
         ("dim_location", "country", location_candidates(countries),
          location_bounds_broken()),
     ):
-        flags = candidates.groupBy(key).agg(
+        flags = candidates.groupBy(F.col(key).alias("__key")).agg(
             F.count(F.lit(1)).alias("distinct_rows"),
             F.max(broken.cast("int")).alias("broken"),
         ).where((F.col("distinct_rows") > 1) | (F.col("broken") == 1))
-        rows = candidates.join(flags, candidates[key].eqNullSafe(flags[key]), "inner")
+        rows = candidates.join(flags, F.col(key).eqNullSafe(F.col("__key")), "inner")
         parts.append(rows.select(
             F.lit(table).alias("table_name"),
             F.lit(key).alias("key_column"),
-            candidates[key].cast("string").alias("key_value"),
+            F.col(key).cast("string").alias("key_value"),
             F.when(F.col("distinct_rows") > 1, F.lit("duplicate_key"))
             .otherwise(F.lit("out_of_bounds")).alias("reason"),
-            F.to_json(F.struct(*[candidates[c] for c in candidates.columns]),
+            F.to_json(F.struct(*[F.col(c) for c in candidates.columns]),
                       {"ignoreNullFields": "false"}).alias("row_json"),
         ))
     out = parts[0]

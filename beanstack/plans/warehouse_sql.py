@@ -262,3 +262,79 @@ SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS lines,
        CAST(max(CAST(received_at AS DATE) - order_date) AS INTEGER) AS max_delay_days
 FROM clean GROUP BY 1
 """
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT
+  CASE WHEN customer_id IN {NA_LIST} THEN NULL ELSE customer_id END AS customer_id,
+  CASE WHEN customer_name IN {NA_LIST} THEN NULL ELSE customer_name END AS customer_name,
+  CASE WHEN email IN {NA_LIST} THEN NULL ELSE email END AS email,
+  CASE WHEN phone_number IN {NA_LIST} THEN NULL ELSE phone_number END AS phone_number,
+  CASE WHEN address_line1 IN {NA_LIST} THEN NULL ELSE address_line1 END AS address_line1,
+  CASE WHEN city IN {NA_LIST} THEN NULL ELSE city END AS city,
+  CASE WHEN country IN {NA_LIST} THEN NULL ELSE country END AS country,
+  CASE WHEN postcode IN {NA_LIST} THEN NULL ELSE postcode END AS postcode,
+  CASE WHEN loyalty_card IN {NA_LIST} THEN NULL ELSE loyalty_card END AS loyalty_card
+FROM shop_customers
+"""
+
+CLEAN_PRODUCTS_SQL = STAR_CTES + r"""
+SELECT product_id, coffee_type, roast_type,
+  CASE WHEN regexp_full_match(size_t, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(size_t AS DECIMAL(18,6)) END AS size,
+  CASE WHEN regexp_full_match(unit_price_t, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(unit_price_t AS DECIMAL(18,6)) END AS unit_price,
+  CASE WHEN regexp_full_match(p100_t, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(p100_t AS DECIMAL(18,6)) END AS price_per_100g,
+  CASE WHEN regexp_full_match(profit_t, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(profit_t AS DECIMAL(18,6)) END AS profit
+FROM prod_t
+"""
+
+CHECK_BOUNDS_SQL = STAR_CTES + """
+SELECT DISTINCT * FROM (
+  SELECT 'dim_customer' AS table_name, col AS column_name, customer_id AS natural_key, val AS bad_value
+  FROM (
+    SELECT customer_id, unnest(['customer_id', 'customer_name', 'email', 'phone_number', 'address_line1',
+                                'city', 'country', 'postcode', 'loyalty_card']) AS col,
+           unnest([customer_id, customer_name, email, phone_number, address_line1, city, country,
+                   postcode, loyalty_card]) AS val,
+           unnest([20, 100, 150, 30, 150, 100, 50, 20, 10]) AS lim
+    FROM cust) WHERE length(val) > lim
+  UNION ALL
+  SELECT 'dim_product', col, product_id, val FROM (
+    SELECT product_id, unnest(['product_id', 'coffee_type', 'roast_type']) AS col,
+           unnest([product_id, coffee_type, roast_type]) AS val, unnest([20, 10, 10]) AS lim
+    FROM prod) WHERE length(val) > lim
+  UNION ALL
+  SELECT 'dim_product', col, product_id, CAST(val AS VARCHAR) FROM (
+    SELECT product_id, unnest(['size_kg', 'unit_price', 'price_per_100g', 'profit_per_unit']) AS col,
+           unnest([size, unit_price, price_per_100g, profit]) AS val,
+           unnest([100, 100000000, 100000000, 100000000]) AS lim
+    FROM prod) WHERE abs(round(val, 2)) >= lim
+  UNION ALL
+  SELECT 'dim_location', col, country, val FROM (
+    SELECT country AS key, unnest(['country', 'region', 'continent']) AS col,
+           unnest([country, region, continent]) AS val, country
+    FROM loc) WHERE length(val) > 50
+  UNION ALL
+  SELECT 'fact_sales', 'order_id', order_id, order_id FROM clean WHERE length(order_id) > 20
+  UNION ALL
+  SELECT 'fact_sales', col, order_id, CAST(val AS VARCHAR) FROM (
+    SELECT order_id, unnest(['unit_price', 'sales_amount', 'profit']) AS col,
+           unnest([unit_price, sales, profit]) AS val FROM clean) WHERE abs(round(val, 2)) >= 100000000
+  UNION ALL
+  SELECT 'fact_sales', 'profit_margin', order_id, CAST(profit_margin AS VARCHAR) FROM clean
+  WHERE abs(round(profit_margin, 4)) >= 1000000
+  UNION ALL
+  SELECT 'fact_sales', 'quantity', order_id, CAST(quantity AS VARCHAR) FROM clean
+  WHERE abs(round(quantity, 0)) > 2147483647
+)
+"""
+
+LOAD_ROW_COUNTS_SQL = STAR_CTES + """
+SELECT 'raw' AS stage, 'order_lines' AS table_name, (SELECT count(*) FROM order_lines) AS row_count, 15 AS column_count
+UNION ALL SELECT 'raw', 'shop_customers', (SELECT count(*) FROM shop_customers), 9
+UNION ALL SELECT 'raw', 'coffee_products', (SELECT count(*) FROM coffee_products), 7
+UNION ALL SELECT 'raw', 'country_regions', (SELECT count(*) FROM country_regions), 3
+UNION ALL SELECT 'warehouse', 'dim_date', (SELECT count(*) FROM dim_date), 9
+UNION ALL SELECT 'warehouse', 'dim_customer', (SELECT count(*) FROM dim_customer), 10
+UNION ALL SELECT 'warehouse', 'dim_product', (SELECT count(*) FROM dim_product), 10
+UNION ALL SELECT 'warehouse', 'dim_location', (SELECT count(*) FROM dim_location), 4
+UNION ALL SELECT 'warehouse', 'fact_sales', (SELECT count(*) FROM fact_sales), 11
+"""

@@ -48,15 +48,20 @@ def strip_column_names(df: DataFrame) -> DataFrame:
 
 def read_order_csv(spark: SparkSession, path: str,
                    header: dict[str, str] = ORDER_CSV_HEADER) -> DataFrame:
-    """Read a folder (or glob) of headed order export CSV files as text.
+    """Read a folder tree of headed order export CSV files as text.
 
     Files may start with a UTF-8 byte-order mark and headers may be padded with
     spaces.  Every column is text; a field that is empty or a missing-value token
     is null; other values are kept byte for byte (no trimming).  ``src_file``
-    names the file each row came from.
+    names the file each row came from, relative to ``path``.
     """
+    root = path.rstrip("/")
+    root_marker = (root.split("://", 1)[-1] if "://" in root else
+                   root[len("file:"):] if root.startswith("file:") else root) + "/"
     raw = (
         spark.read.option("header", True)
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
@@ -66,7 +71,7 @@ def read_order_csv(spark: SparkSession, path: str,
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", None)
         .option("emptyValue", "")
-        .csv(path)
+        .csv(root)
     )
     raw = strip_column_names(raw)
     missing = [h for h in header if h not in raw.columns]
@@ -74,5 +79,5 @@ def read_order_csv(spark: SparkSession, path: str,
         raise ValueError(f"order export lacks columns {missing}")
     return raw.select(
         *[null_tokens(F.col(f"`{h}`")).alias(name) for h, name in header.items()],
-        F.input_file_name().alias("src_file"),
+        F.substring_index(F.input_file_name(), root_marker, -1).alias("src_file"),
     )

@@ -18,7 +18,12 @@ def parse_order_date(col: Column | str) -> Column:
     Edge white space is removed first.  Impossible dates such as ``2/30/2022``
     or ``13/45/2021`` give null.
     """
-    s = strip_edges(col)
+    return parse_stripped_date(strip_edges(col))
+
+
+def parse_stripped_date(col: Column | str) -> Column:
+    """As :func:`parse_order_date` for text already stripped of edge white space."""
+    s = F.col(col) if isinstance(col, str) else col
     return (
         F.when(s.rlike(US_DATE), F.try_to_date(s, "M/d/yyyy"))
         .when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))

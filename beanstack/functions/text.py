@@ -29,10 +29,14 @@ def null_sentinels(col: Column | str, values: tuple[str, ...]) -> Column:
     return null_tokens(col, values)
 
 
+# Characters removed from both ends by :func:`strip_edges`.
+EDGE_WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_edges(col: Column | str) -> Column:
-    """Remove white space (spaces, tabs, line breaks) at both ends."""
+    """Remove white space (spaces, tabs, line breaks) at both ends (no regex)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(EDGE_WHITESPACE))
 
 
 def parse_plain_decimal(col: Column | str, dtype=CLEAN_DECIMAL) -> Column:
@@ -40,7 +44,12 @@ def parse_plain_decimal(col: Column | str, dtype=CLEAN_DECIMAL) -> Column:
 
     ``1,234.50`` and ``$3.10`` are not plain numbers and give null.
     """
-    s = strip_edges(col)
+    return parse_stripped_decimal(strip_edges(col), dtype)
+
+
+def parse_stripped_decimal(col: Column | str, dtype=CLEAN_DECIMAL) -> Column:
+    """As :func:`parse_plain_decimal` for text already stripped of edge white space."""
+    s = F.col(col) if isinstance(col, str) else col
     return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast(dtype))
 
 

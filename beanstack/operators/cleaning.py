@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from beanstack.functions.dates import parse_order_date
-from beanstack.functions.text import (null_sentinels, null_tokens, parse_amount,
-                                      parse_percent, parse_plain_decimal)
+from beanstack.functions.dates import parse_stripped_date
+from beanstack.functions.text import (normalize_ratio, null_sentinels, null_tokens,
+                                      parse_plain_decimal, parse_stripped_decimal,
+                                      strip_edges)
+from beanstack.schemas import CLEAN_DECIMAL
 from beanstack.schemas import CUSTOMER_COLUMNS, ORDER_LINE_COLUMNS, PRODUCT_COLUMNS
 
 ORDER_NUMERIC = ("quantity", "unit_price", "sales", "size")
@@ -26,24 +28,34 @@ def typed_order_lines(raw: DataFrame) -> DataFrame:
     """Every raw order line, typed, with ``order_date`` null where it is unusable.
 
     Keeps ``src_file``, ``src_line`` and ``received_at`` for lineage reports.
+    Three stacked projections -- null tokens, edge stripping, parsing -- so each
+    value is stripped once even though the parsers look at it several times
+    (Spark does not merge projections that would repeat non-trivial work).
     """
-    v = {c: null_tokens(c) for c in ORDER_LINE_COLUMNS}
-    cols = [
-        v["order_id"].alias("order_id"),
-        parse_order_date(v["order_date"]).alias("order_date"),
-        v["customer_id"].alias("customer_id"),
-        v["product_id"].alias("product_id"),
-        *[parse_plain_decimal(v[c]).alias(c) for c in ORDER_NUMERIC],
-        parse_amount(v["profit"]).alias("profit"),
-        parse_percent(v["profit_margin"]).alias("profit_margin"),
-        null_sentinels(v["email"], ("0",)).alias("email"),
-        v["country"].alias("country"),
-        F.col("src_file"),
-        F.col("src_line"),
-    ]
-    if "received_at" in raw.columns:
-        cols.append(F.col("received_at"))
-    return raw.select(*cols)
+    lineage = [c for c in ("src_file", "src_line", "received_at") if c in raw.columns]
+    nulled = raw.select(*[null_tokens(c).alias(c) for c in ORDER_LINE_COLUMNS], *lineage)
+    stripped = nulled.select(
+        "order_id", "customer_id", "product_id", "email", "country", *lineage,
+        strip_edges("order_date").alias("order_date"),
+        *[strip_edges(c).alias(c) for c in ORDER_NUMERIC],
+        strip_edges(F.replace(F.col("profit"), F.lit(","), F.lit(""))).alias("profit"),
+        strip_edges(F.replace(F.col("profit_margin"), F.lit("%"), F.lit("")))
+        .alias("profit_margin"),
+    )
+    parsed = stripped.select(
+        "order_id",
+        parse_stripped_date("order_date").alias("order_date"),
+        "customer_id",
+        "product_id",
+        *[parse_stripped_decimal(c).alias(c) for c in ORDER_NUMERIC],
+        F.coalesce(parse_stripped_decimal("profit"), F.lit(0).cast(CLEAN_DECIMAL)).alias("profit"),
+        F.coalesce(parse_stripped_decimal("profit_margin"), F.lit(0).cast(CLEAN_DECIMAL))
+        .alias("profit_margin"),
+        null_sentinels("email", ("0",)).alias("email"),
+        "country",
+        *lineage,
+    )
+    return parsed.withColumn("profit_margin", normalize_ratio(F.col("profit_margin")))
 
 
 def clean_order_lines(raw: DataFrame) -> DataFrame:

@@ -79,20 +79,21 @@ def location_candidates(countries: DataFrame) -> DataFrame:
     return countries.select(*COUNTRY_COLUMNS).distinct()
 
 
-def dim_customer(clean_customers: DataFrame) -> DataFrame:
+def dim_customer(clean_customers: DataFrame, counts: list[int] | None = None) -> DataFrame:
     """Customer dimension: one row per clean, unambiguous customer id."""
     resolved = _resolve_keys(customer_candidates(clean_customers), "customer_id",
                              customer_bounds_broken())
-    keyed = number_rows(_keep_clean(resolved), [F.col("customer_id")], "customer_sk")
+    keyed = number_rows(_keep_clean(resolved), [F.col("customer_id")], "customer_sk",
+                        counts=counts)
     return keyed.select(F.col("customer_sk").cast("int"), *CUSTOMER_COLUMNS)
 
 
-def dim_product(clean_products: DataFrame) -> DataFrame:
+def dim_product(clean_products: DataFrame, counts: list[int] | None = None) -> DataFrame:
     """Product dimension with decoded names and prices rounded to 2 decimals."""
     resolved = _resolve_keys(product_candidates(clean_products), "product_id",
                              product_bounds_broken())
     kept = _keep_clean(resolved)
-    keyed = number_rows(kept, [F.col("product_id")], "product_sk")
+    keyed = number_rows(kept, [F.col("product_id")], "product_sk", counts=counts)
     return keyed.select(
         F.col("product_sk").cast("int"),
         "product_id",
@@ -104,11 +105,12 @@ def dim_product(clean_products: DataFrame) -> DataFrame:
     )
 
 
-def dim_location(countries: DataFrame) -> DataFrame:
+def dim_location(countries: DataFrame, counts: list[int] | None = None) -> DataFrame:
     """Location dimension: one row per unambiguous country, values as given."""
     resolved = _resolve_keys(location_candidates(countries), "country",
                              location_bounds_broken())
-    keyed = number_rows(_keep_clean(resolved), [F.col("country")], "location_id")
+    keyed = number_rows(_keep_clean(resolved), [F.col("country")], "location_id",
+                        counts=counts)
     return keyed.select(F.col("location_id").cast("int"), *COUNTRY_COLUMNS)
 
 

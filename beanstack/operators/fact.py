@@ -22,7 +22,8 @@ VIEW_COLUMNS = (
 
 
 def resolve_line_keys(clean_lines: DataFrame, dim_customer: DataFrame,
-                      dim_product: DataFrame, dim_location: DataFrame) -> DataFrame:
+                      dim_product: DataFrame, dim_location: DataFrame,
+                      sizes: dict[str, int] | None = None) -> DataFrame:
     """Clean order lines with the date key, three dimension keys and rounded measures.
 
     The raw ids, the order's country and the lineage columns are kept beside the
@@ -45,36 +46,48 @@ def resolve_line_keys(clean_lines: DataFrame, dim_customer: DataFrame,
         round_half_up("profit_margin", 4).alias("profit_margin"),
         *lineage,
     )
-    lines = lookup_key(lines, dim_customer, "customer_id", "customer_id", "customer_sk")
-    lines = lookup_key(lines, dim_product, "product_id", "product_id", "product_sk")
-    lines = lookup_key(lines, dim_location, "country", "country", "location_id")
+    sizes = sizes or {}
+    lines = lookup_key(lines, dim_customer, "customer_id", "customer_id", "customer_sk",
+                       known_rows=sizes.get("dim_customer"))
+    lines = lookup_key(lines, dim_product, "product_id", "product_id", "product_sk",
+                       known_rows=sizes.get("dim_product"))
+    lines = lookup_key(lines, dim_location, "country", "country", "location_id",
+                       known_rows=sizes.get("dim_location"))
     return lines
 
 
 def fact_sales(keyed_lines: DataFrame) -> DataFrame:
     """Number the keyed lines 1..n in the order of all fact columns, nulls first.
 
-    Identical lines are kept and receive consecutive ids.
+    Identical lines are kept and receive consecutive ids.  The keyed lines are
+    cheap to recompute (cached cleaned lines and broadcast lookups), so they are
+    not persisted between the size probe and the sort.
     """
     fact = keyed_lines.select(*FACT_KEY_ORDER)
     numbered = number_rows(fact, [F.col(c).asc_nulls_first() for c in FACT_KEY_ORDER],
-                           "sale_id")
+                           "sale_id", persist_input=False)
     return numbered.select(*FACT_COLUMNS)
 
 
 def sales_view(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
-               dim_product: DataFrame, dim_location: DataFrame) -> DataFrame:
+               dim_product: DataFrame, dim_location: DataFrame,
+               sizes: dict[str, int] | None = None) -> DataFrame:
     """Fact lines whose four keys all resolve, with customer, product and date fields.
 
     Country is the customer's; unit price is the line's.  The location join only
     removes lines from unlisted countries (a semi join adds no column).
     """
-    dates = maybe_broadcast(dim_date.select("date_id", "year", "month"))
+    sizes = sizes or {}
+    dates = maybe_broadcast(dim_date.select("date_id", "year", "month"),
+                            known_rows=sizes.get("dim_date"))
     customers = maybe_broadcast(
-        dim_customer.select("customer_sk", "customer_id", "loyalty_card", "country"))
+        dim_customer.select("customer_sk", "customer_id", "loyalty_card", "country"),
+        known_rows=sizes.get("dim_customer"))
     products = maybe_broadcast(dim_product.select(
-        "product_sk", "coffee_type", "coffee_name", "roast_type", "size_kg", "price_per_100g"))
-    locations = maybe_broadcast(dim_location.select("location_id"))
+        "product_sk", "coffee_type", "coffee_name", "roast_type", "size_kg", "price_per_100g"),
+        known_rows=sizes.get("dim_product"))
+    locations = maybe_broadcast(dim_location.select("location_id"),
+                                known_rows=sizes.get("dim_location"))
     view = (
         fact.join(dates, "date_id")
         .join(customers, "customer_sk")

@@ -21,19 +21,26 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it is proven to hold at most ``limit`` rows."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                    known_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it is proven to hold at most ``limit`` rows.
+
+    ``known_rows`` is an exact count measured earlier; without it the rows are
+    counted (reading at most ``limit + 1``).
+    """
+    small = known_rows <= limit if known_rows is not None else row_count_at_most(df, limit)
+    return F.broadcast(df) if small else df
 
 
 def lookup_key(lines: DataFrame, dim: DataFrame, line_col: str, dim_col: str,
-               key: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               key: str, limit: int = BROADCAST_ROW_LIMIT,
+               known_rows: int | None = None) -> DataFrame:
     """Left many-to-one lookup: add ``key`` from ``dim`` where the values are equal.
 
     Unmatched lines stay, with a null key; null values never match.  ``dim``
     must hold each ``dim_col`` value at most once.
     """
     right = dim.select(F.col(dim_col).alias("__lookup"), F.col(key))
-    right = maybe_broadcast(right, limit)
+    right = maybe_broadcast(right, limit, known_rows)
     joined = lines.join(right, lines[line_col] == right["__lookup"], "left")
     return joined.drop("__lookup")

@@ -1,16 +1,21 @@
-"""Dense surrogate keys without a single-task window.
+"""Dense surrogate keys without a single-task window over unbounded data.
 
 ``row_number()`` over an unpartitioned window moves every row to one task.
-Instead the rows are range-partitioned and sorted by the key order
+Instead, large inputs are range-partitioned and sorted by the key order
 (``orderBy``), each partition is tagged with its id and the position of each row
 inside it, and the tagged rows are checkpointed so both passes below see the
 same partitions.  One small aggregate gives the row count per partition -- a
 list as long as the number of partitions, not the number of rows -- whose
 running sums are the partition offsets.  Key = offset + position + start.
+
+Inputs proven (by a bounded count) to hold at most ``SINGLE_TASK_ROWS`` rows
+take a shortcut: one sorted partition numbered in order, which avoids the
+sampling, checkpoint and offset jobs that dominate on small dimensions.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 from beanstack.session import shared_dir
@@ -19,33 +24,49 @@ _PART = "__part"
 _POS = "__pos"
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
+# Largest input numbered inside a single task.
+SINGLE_TASK_ROWS = 200_000
+
 
 def number_rows(df: DataFrame, order_by: list[Column | str], name: str,
-                start: int = 1) -> DataFrame:
+                start: int = 1, single_task_rows: int = SINGLE_TASK_ROWS,
+                persist_input: bool = True, counts: list[int] | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... in ``order_by`` order (a long column).
 
     Rows that tie on every ordering column receive consecutive numbers in an
-    unspecified order.  The result is checkpointed, so it is stable under
-    executor loss and re-evaluation.
+    unspecified order.  The result is stable under re-evaluation: small inputs
+    are persisted, large ones checkpointed.  ``persist_input`` keeps an input
+    that is expensive to recompute (shuffles) between the size probe and the
+    numbering; the row count is appended to ``counts`` when given.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     columns = df.columns
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if persist_input else df
+    probe = source.limit(single_task_rows + 1).count()
+    if probe <= single_task_rows:
+        if counts is not None:
+            counts.append(probe)
+        numbered = (source.coalesce(1).sortWithinPartitions(*order_by)
+                    .select((F.monotonically_increasing_id() + F.lit(start)).alias(name),
+                            *columns))
+        return numbered.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(df.sparkSession)
     tagged = (
-        df.orderBy(*order_by)
+        source.orderBy(*order_by)
         .select("*", F.spark_partition_id().alias(_PART),
                 F.monotonically_increasing_id().alias(_POS))
         .checkpoint(eager=True)
     )
-    counts = sorted(
+    if persist_input:
+        source.unpersist()
+    per_part = sorted(
         (r[_PART], r["count"]) for r in tagged.groupBy(_PART).count().collect())
     offsets: dict[int, int] = {}
     running = 0
-    for part, count in counts:
+    for part, count in per_part:
         offsets[part] = running
         running += count
-    if not offsets:
-        return tagged.select(F.lit(None).cast("long").alias(name), *columns).limit(0)
+    if counts is not None:
+        counts.append(running)
     top = max(offsets)
     offset_array = F.array(*[F.lit(offsets.get(p, 0)).cast("long") for p in range(top + 1)])
     position = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), _POS_BITS)

@@ -22,13 +22,16 @@ def monthly_type_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 def weekend_sales_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of each year's sales made on Saturdays and Sundays."""
     star = Star.from_dir(spark, raw_dir)
-    return summaries.weekend_sales_share(star.fact_sales, star.dim_date)
+    fact = star.fact_sales
+    return summaries.weekend_sales_share(fact, star.dim_date, star.sizes.get("dim_date"))
 
 
 def product_margin_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per product: lines, packs, sales, profit and realised margin."""
     star = Star.from_dir(spark, raw_dir)
-    return summaries.product_margin_summary(star.fact_sales, star.dim_product)
+    fact = star.fact_sales
+    return summaries.product_margin_summary(fact, star.dim_product,
+                                            star.sizes.get("dim_product"))
 
 
 def approx_distinct_customers(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -45,6 +45,16 @@ class Star:
 
     def __init__(self, raw: RawTables):
         self.raw = raw
+        # Exact row counts of the built dimensions, measured while keying them,
+        # so joins can choose a broadcast without another counting job.
+        self.sizes: dict[str, int] = {}
+
+    def _counted(self, name: str, build) -> DataFrame:
+        counts: list[int] = []
+        df = build(counts)
+        if counts:
+            self.sizes[name] = counts[0]
+        return df
 
     @classmethod
     def from_dir(cls, spark: SparkSession, raw_dir: str) -> "Star":
@@ -53,8 +63,16 @@ class Star:
     # cleaned inputs
     @cached_property
     def typed_lines(self) -> DataFrame:
-        """Every raw line typed; ``order_date`` is null where it is unusable."""
-        return cleaning.typed_order_lines(self.raw.order_lines)
+        """Every raw line typed; ``order_date`` is null where it is unusable.
+
+        Kept (memory, spilling to disk) once built: the date dimension, the
+        fact's sort (sampling and shuffle passes), the rejects and the reports
+        all read it.  Caching the typed lines, not the dated ones, also keeps the
+        date filter above the cache, so parsing is never pushed down into the
+        scan's (possibly few) tasks.
+        """
+        typed = cleaning.typed_order_lines(self.raw.order_lines)
+        return typed.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def clean_lines(self) -> DataFrame:
@@ -75,19 +93,26 @@ class Star:
     # dimensions
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dimensions.dim_customer(self.clean_customers)
+        return self._counted("dim_customer",
+                             lambda c: dimensions.dim_customer(self.clean_customers, c))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dimensions.dim_product(self.clean_products)
+        return self._counted("dim_product",
+                             lambda c: dimensions.dim_product(self.clean_products, c))
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return dimensions.dim_location(self.countries)
+        return self._counted("dim_location",
+                             lambda c: dimensions.dim_location(self.countries, c))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dimensions.dim_date(self.clean_lines)
+        """Distinct order dates; at most one row per calendar day, so it is kept
+        in memory and counted once."""
+        dates = dimensions.dim_date(self.clean_lines).persist(StorageLevel.MEMORY_AND_DISK)
+        self.sizes["dim_date"] = dates.count()
+        return dates
 
     @cached_property
     def dimension_rejects(self) -> DataFrame:
@@ -98,7 +123,7 @@ class Star:
     @cached_property
     def keyed_lines(self) -> DataFrame:
         return fact_ops.resolve_line_keys(self.clean_lines, self.dim_customer,
-                                          self.dim_product, self.dim_location)
+                                          self.dim_product, self.dim_location, self.sizes)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -107,7 +132,7 @@ class Star:
     @cached_property
     def view(self) -> DataFrame:
         return fact_ops.sales_view(self.fact_sales, self.dim_date, self.dim_customer,
-                                   self.dim_product, self.dim_location)
+                                   self.dim_product, self.dim_location, self.sizes)
 
     def persisted_view(self) -> DataFrame:
         """The view kept in memory (spilling to disk) for jobs that read it many times."""

@@ -137,7 +137,7 @@ def year_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
 def sales_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lines and sales per order year over the fact and the date dimension."""
     star = Star.from_dir(spark, raw_dir)
-    return summaries.sales_by_year(star.fact_sales, star.dim_date)
+    return summaries.sales_by_year(star.fact_sales, star.dim_date, star.sizes.get("dim_date"))
 
 
 def check_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

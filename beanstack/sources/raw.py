@@ -25,8 +25,23 @@ def read_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(raw_dir, name))
 
 
+def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition a scan that yields fewer partitions than the cluster has cores.
+
+    A large table arrives as many files and splits on its own; a table stored as
+    one file and row group would otherwise be parsed by a single task.  Hashing
+    on the given keys keeps the result deterministic.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys)
+    return df
+
+
 def read_order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return read_table(spark, raw_dir, "order_lines").select(*ORDER_LINE_SCHEMA.fieldNames())
+    """The order lines, spread over at least as many partitions as there are cores."""
+    lines = read_table(spark, raw_dir, "order_lines").select(*ORDER_LINE_SCHEMA.fieldNames())
+    return spread(lines, "src_file", "src_line")
 
 
 def read_customers(spark: SparkSession, raw_dir: str) -> DataFrame:

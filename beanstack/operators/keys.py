@@ -9,14 +9,14 @@ list as long as the number of partitions, not the number of rows -- whose
 running sums are the partition offsets.  Key = offset + position + start.
 
 Inputs proven (by a bounded count) to hold at most ``SINGLE_TASK_ROWS`` rows
-take a shortcut: one sorted partition numbered in order, which avoids the
+take a shortcut: one ``row_number()`` window in a single task, which avoids the
 sampling, checkpoint and offset jobs that dominate on small dimensions.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from beanstack.session import shared_dir
 
@@ -45,9 +45,8 @@ def number_rows(df: DataFrame, order_by: list[Column | str], name: str,
     if probe <= single_task_rows:
         if counts is not None:
             counts.append(probe)
-        numbered = (source.coalesce(1).sortWithinPartitions(*order_by)
-                    .select((F.monotonically_increasing_id() + F.lit(start)).alias(name),
-                            *columns))
+        rank = F.row_number().over(Window.orderBy(*order_by)) - 1 + F.lit(start)
+        numbered = source.select(rank.cast("long").alias(name), *columns)
         return numbered.persist(StorageLevel.MEMORY_AND_DISK)
     shared_dir(df.sparkSession)
     tagged = (

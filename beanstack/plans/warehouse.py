@@ -226,3 +226,21 @@ def dim_customer_merge(spark: SparkSession, raw_dir: str,
         version.write("dim_customer", merged)
         version.commit()
     return store.read("dim_customer")
+
+
+def dimension_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Candidate dimension rows left out of the dimensions, with the reason."""
+    return Star.from_dir(spark, raw_dir).dimension_rejects
+
+
+def late_order_lines(spark: SparkSession, raw_dir: str, on_time_days: int = 7) -> DataFrame:
+    """Dated lines received more than ``on_time_days`` after their order date.
+
+    One copy of each file line is kept (``dropDuplicates`` shuffles by the file
+    line, so copies meet in one task whatever their number).
+    """
+    unique = Star.from_dir(spark, raw_dir).clean_lines.dropDuplicates(["src_file", "src_line"])
+    delay = F.datediff(F.to_date("received_at"), F.col("order_date"))
+    return unique.where(delay > on_time_days).select(
+        "order_id", "order_date", "customer_id", "product_id", "sales", "src_file", "src_line",
+        "received_at", delay.cast("int").alias("delay_days"))

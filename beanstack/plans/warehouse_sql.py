@@ -338,3 +338,11 @@ UNION ALL SELECT 'warehouse', 'dim_product', (SELECT count(*) FROM dim_product),
 UNION ALL SELECT 'warehouse', 'dim_location', (SELECT count(*) FROM dim_location), 4
 UNION ALL SELECT 'warehouse', 'fact_sales', (SELECT count(*) FROM fact_sales), 11
 """
+
+LATE_ORDER_LINES_SQL = STAR_CTES.replace(
+    "  FROM order_lines\n),\ntyped AS",
+    "  FROM (SELECT DISTINCT ON (src_file, src_line) * FROM order_lines)\n),\ntyped AS", 1) + """
+SELECT order_id, order_date, customer_id, product_id, sales, src_file, src_line, received_at,
+       CAST(CAST(received_at AS DATE) - order_date AS INTEGER) AS delay_days
+FROM clean WHERE CAST(received_at AS DATE) - order_date > 7
+"""

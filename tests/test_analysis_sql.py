@@ -37,6 +37,7 @@ CASES = [
     ("check_bounds", warehouse.check_bounds, warehouse_sql.CHECK_BOUNDS_SQL),
     ("load_row_counts", warehouse.load_row_counts, warehouse_sql.LOAD_ROW_COUNTS_SQL),
     ("warehouse_load", warehouse.warehouse_load, warehouse_sql.FACT_SALES_SQL),
+    ("late_order_lines", warehouse.late_order_lines, warehouse_sql.LATE_ORDER_LINES_SQL),
 ]
 
 

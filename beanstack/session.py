@@ -12,16 +12,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "beanstack", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  local_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with adaptive execution switched on.
 
     On a cluster pass ``master=None`` and let ``spark-submit`` decide; the
     shuffle partition count should then be sized so one partition holds roughly
-    128-256 MB of shuffled data.
+    128-256 MB of shuffled data.  In local mode every task runs inside the one
+    driver JVM, so it gets ``local_memory`` of heap instead of Spark's 1 GB default.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", local_memory)
     builder = (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -78,10 +78,8 @@ class MiningRun:
     @cached_property
     def _kmeans_models(self) -> dict:
         """Best model and cost per k (the chosen k always included)."""
-        out = {}
-        for k in sorted(set(self.elbow_ks) | {self.k}):
-            out[k] = sg.best_kmeans(self._points, k, self.kmeans_runs, self.seed)
-        return out
+        ks = sorted(set(self.elbow_ks) | {self.k})
+        return sg.best_kmeans_per_k(self._points, ks, self.kmeans_runs, self.seed)
 
     @cached_property
     def _chosen_model(self):
@@ -92,8 +90,8 @@ class MiningRun:
 
     @cached_property
     def segments(self) -> DataFrame:
-        model, _ = self._chosen_model
-        return sg.assign_segments(model, self._points).persist(StorageLevel.MEMORY_AND_DISK)
+        centers, _ = self._chosen_model
+        return sg.assign_segments(centers, self._points).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def elbow(self) -> list[tuple[int, float]]:

@@ -326,11 +326,20 @@ class MiningRun:
         return df.select(F.from_json("report", schema).alias("r")).select("r.*")
 
     def headline(self) -> DataFrame:
-        r = self.report
+        """Silhouette, rules found, accuracy % and R^2 % -- only the pieces they need
+        (no elbow, no cross-validation) unless the full report is already built."""
+        if "report" in self.__dict__:
+            r = self.report
+            values = (r["clustering"]["silhouette_score"], r["association"]["rules_found"],
+                      r["classification"]["accuracy_pct"], r["regression"]["r2_pct"])
+        else:
+            silhouette = self.silhouette_value
+            values = (None if silhouette is None else round(silhouette, 3),
+                      self.basket_counts.first()["rules_found"],
+                      self.tree_accuracy.first()["accuracy_pct"],
+                      self.regression_metrics.first()["r2_pct"])
         return self.spark.createDataFrame(
-            [(r["clustering"]["silhouette_score"], r["association"]["rules_found"],
-              r["classification"]["accuracy_pct"], r["regression"]["r2_pct"])],
-            "silhouette double, rules_found int, accuracy_pct double, r2_pct double")
+            [values], "silhouette double, rules_found int, accuracy_pct double, r2_pct double")
 
     def publish(self, out_dir: str) -> dict[str, str]:
         """Write the nested report as one JSON document and replace the results table."""

@@ -1,11 +1,9 @@
 """Customer segmentation: k-means restarts, elbow, exact silhouette, segment labels.
 
-k-means runs every seeded restart (and every k of the elbow) in lockstep over
-one cached point set: k-means++ starts, then Lloyd iterations until no centre
-moves, so the assignment is converged.  Each iteration is one pass over the
-points for all unfinished runs -- tasks reduce their points to per-run,
-per-centre sums with NumPy and a small ``groupBy`` merges them -- instead of
-one separate MLlib fit (dozens of small jobs) per restart.
+k-means uses MLlib's distributed Lloyd iterations (``tol=0``: iterate until no
+centre moves, so the assignment is converged).  All seeded restarts -- and all
+k of the elbow -- are submitted together as concurrent Spark jobs over one
+cached point set.
 
 The silhouette is exact with Euclidean distance, which is inherently quadratic
 in the number of customers.  It is computed in tiles: points are hashed into B
@@ -18,9 +16,12 @@ customers there are, and the work spreads over B^2 tasks.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
@@ -34,174 +35,44 @@ def assemble_points(standardized: DataFrame, columns=Z_COLUMNS) -> DataFrame:
     return assembler.transform(standardized).select("customer_id", "total_spent", "features")
 
 
-_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def _mix(h: np.ndarray, salt: int) -> np.ndarray:
-    """Deterministic uniform numbers in (0, 1] from 64-bit keys and a salt (splitmix64)."""
-    with np.errstate(over="ignore"):
-        z = h.view(np.uint64) + np.uint64((salt * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF)
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
-    return ((z >> np.uint64(11)).astype(np.float64) + 1.0) / float(1 << 53)
-
-
-def _points_frame(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Coordinates and the signed 64-bit point hashes of a batch."""
-    return np.stack(pdf["x"].to_numpy()).astype(np.float64), pdf["h"].to_numpy().astype(np.int64)
-
-
-def _pick_step(runs: list[tuple[int, int]], centers: dict, step: int):
-    """Per partition and run: the point with the smallest k-means++ sampling key."""
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x, h = _points_frame(pdf)
-            out = []
-            for r, (k, seed) in enumerate(runs):
-                if step >= k:
-                    continue
-                u = _mix(h, seed * 1000003 + step)
-                if step == 0 or r not in centers:
-                    key = -np.log(u)
-                else:
-                    c = centers[r]
-                    d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1).min(1)
-                    with np.errstate(divide="ignore"):
-                        key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
-                i = int(np.argmin(key))
-                out.append((r, float(key[i]), int(h[i]), x[i].tolist()))
-            if out:
-                yield pd.DataFrame(out, columns=["run", "key", "h", "x"])
-    return run
-
-
-def _lloyd_step(active: dict, dims: int):
-    """Per partition, run and centre: point count, coordinate sums and squared error."""
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x, _ = _points_frame(pdf)
-            rows = []
-            for r, c in active.items():
-                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
-                near = d2.argmin(1)
-                err = d2[np.arange(len(x)), near]
-                k = len(c)
-                counts = np.bincount(near, minlength=k)
-                sse = np.bincount(near, weights=err, minlength=k)
-                sums = np.stack([np.bincount(near, weights=x[:, j], minlength=k)
-                                 for j in range(dims)], axis=1)
-                for j in range(k):
-                    if counts[j]:
-                        rows.append((r, j, int(counts[j]), float(sse[j]), *sums[j].tolist()))
-            if rows:
-                yield pd.DataFrame(rows, columns=["run", "center", "n", "sse",
-                                                  *[f"s{j}" for j in range(dims)]])
-    return run
+def _fit(points: DataFrame, k: int, seed: int, max_iter: int) -> KMeansModel:
+    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
+                  predictionCol="cluster_raw", distanceMeasure="euclidean").fit(points)
 
 
-def multi_start_kmeans(points: DataFrame, ks, runs: int = 10, seed: int = 42,
-                       max_iter: int = 300, tol: float = 1e-18) -> dict:
-    """Best of ``runs`` seeded k-means runs for every k, all runs advanced together.
+def best_kmeans_per_k(points: DataFrame, ks, runs: int = 10, seed: int = 42,
+                      max_iter: int = 300, parallelism: int = 4) -> dict:
+    """For each k, the seeded fit (of ``runs``) with the lowest within-cluster sum of squares.
 
-    ``points`` has ``customer_id`` and ``x`` (array of doubles) and should be
-    cached.  Starts are k-means++ (D^2 sampling with seeded keys, one pass per
-    centre for all runs at once); then Lloyd iterations, each one pass over the
-    points for every unfinished run: tasks return per-run, per-centre counts,
-    sums and squared errors, one small ``groupBy`` merges them, and the driver
-    keeps only the centres (runs x k x d numbers).  A run stops when no centre
-    moves (squared shift at most ``tol`` times its squared norm plus one), i.e.
-    the assignment is stable and every centre is the mean of its points.
-    Returns ``{k: (centres, within-cluster sum of squares, seed)}``.
+    ``points`` should be cached by the caller.  Every (k, seed) fit is an
+    independent MLlib job; all are submitted together from a thread pool, so
+    the scheduler runs them side by side instead of one small job at a time.
+    Returns ``{k: (model, cost)}``; ties go to the lowest seed.
     """
-    pts = points.select("x", F.xxhash64("customer_id").alias("h"))
-    dims = len(points.select("x").first()["x"])
-    run_list = [(k, seed + i) for k in ks for i in range(runs)]
-    pick_schema = "run int, key double, h long, x array<double>"
-    centers: dict[int, np.ndarray] = {}
-    for step in range(max(ks)):
-        picked = (pts.mapInPandas(_pick_step(run_list, centers, step), pick_schema)
-                  .groupBy("run").agg(F.min_by(F.struct("h", "x"), F.struct("key", "h"))
-                                      .alias("p"))
-                  .collect())
-        for row in picked:
-            new = np.array(row["p"]["x"], dtype=np.float64)[None, :]
-            centers[row["run"]] = new if row["run"] not in centers else \
-                np.vstack([centers[row["run"]], new])
-    schema = ("run int, center int, n long, sse double, "
-              + ", ".join(f"s{j} double" for j in range(dims)))
-    active = dict(centers)
-    cost: dict[int, float] = {}
-    for _ in range(max_iter):
-        if not active:
-            break
-        stats = (pts.mapInPandas(_lloyd_step(active, dims), schema)
-                 .groupBy("run", "center")
-                 .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                      *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)])
-                 .collect())
-        by_run: dict[int, list] = {}
-        for row in stats:
-            by_run.setdefault(row["run"], []).append(row)
-        for r, c in list(active.items()):
-            new = c.copy()
-            total = 0.0
-            for row in by_run.get(r, []):
-                new[row["center"]] = np.array([row[f"s{j}"] for j in range(dims)]) / row["n"]
-                total += row["sse"]
-            shift = ((new - c) ** 2).sum(1)
-            centers[r] = new
-            cost[r] = total
-            if (shift <= tol * (1.0 + (c ** 2).sum(1))).all():
-                del active[r]
-            else:
-                active[r] = new
-    if active:
-        final = (pts.mapInPandas(_lloyd_step(active, dims), schema)
-                 .groupBy("run").agg(F.sum("sse").alias("sse")).collect())
-        for row in final:
-            cost[row["run"]] = row["sse"]
+    tasks = [(k, seed + i) for k in ks for i in range(runs)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        fitted = list(pool.map(lambda t: (t, _fit(points, t[0], t[1], max_iter)), tasks))
     best: dict = {}
-    for r, (k, s) in enumerate(run_list):
-        if k not in best or (cost[r], s) < (best[k][1], best[k][2]):
-            best[k] = (centers[r], cost[r], s)
-    return best
-
-
-def nearest_center(x: F.Column, centers: np.ndarray) -> F.Column:
-    """Index of the nearest centre (first on ties), as a native expression."""
-    dists = [sum(((x[j] - F.lit(float(c[j]))) * (x[j] - F.lit(float(c[j]))))
-                 for j in range(len(c))) for c in centers]
-    arr = F.array(*dists)
-    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
-
-
-def best_kmeans_per_k(points: DataFrame, ks, runs: int = 10, seed: int = 42,
-                      max_iter: int = 300) -> dict:
-    """``{k: (centres, cost)}`` from :func:`multi_start_kmeans` over assembled points."""
-    arrays = points.select("customer_id", vector_to_array("features").alias("x"))
-    best = multi_start_kmeans(arrays, list(ks), runs, seed, max_iter)
-    return {k: (c, cost) for k, (c, cost, _) in best.items()}
+    for (k, s), model in fitted:
+        cost = model.summary.trainingCost
+        if k not in best or (cost, s) < (best[k][1], best[k][2]):
+            best[k] = (model, cost, s)
+    return {k: (m, c) for k, (m, c, _) in best.items()}
 
 
 def best_kmeans(points: DataFrame, k: int = 3, runs: int = 10, seed: int = 42,
-                max_iter: int = 300) -> tuple[np.ndarray, float]:
-    """Centres and cost of the best of ``runs`` seeded k-means runs."""
-    return best_kmeans_per_k(points, [k], runs, seed, max_iter)[k]
+                max_iter: int = 300, parallelism: int = 4) -> tuple[KMeansModel, float]:
+    """Fit ``runs`` seeded k-means models and keep the lowest within-cluster sum of squares."""
+    return best_kmeans_per_k(points, [k], runs, seed, max_iter, parallelism)[k]
 
 
-def assign_segments(centers: np.ndarray, points: DataFrame) -> DataFrame:
+def assign_segments(model: KMeansModel, points: DataFrame) -> DataFrame:
     """``(customer_id, cluster, total_spent, features)`` with clusters renumbered.
 
-    Each point joins its nearest centre; clusters are numbered 0, 1, 2, ... by
-    ascending mean ``total_spent`` of their members (k rows reach the driver).
+    Clusters are numbered 0, 1, 2, ... by ascending mean ``total_spent`` of their
+    members (k rows reach the driver).
     """
-    raw = points.withColumn("cluster_raw",
-                            nearest_center(vector_to_array("features"), centers))
+    raw = model.transform(points)
     means = (raw.groupBy("cluster_raw").agg(F.avg("total_spent").alias("m"))
              .orderBy("m", "cluster_raw").collect())
     order = {r["cluster_raw"]: i for i, r in enumerate(means)}
@@ -214,8 +85,8 @@ def kmeans_segments(standardized: DataFrame, k: int = 3, runs: int = 10, seed: i
                     max_iter: int = 300) -> tuple[DataFrame, float]:
     """Best-of-``runs`` k-means assignment and its within-cluster sum of squares."""
     points = assemble_points(standardized).persist(StorageLevel.MEMORY_AND_DISK)
-    centers, cost = best_kmeans(points, k, runs, seed, max_iter)
-    return assign_segments(centers, points), cost
+    model, cost = best_kmeans(points, k, runs, seed, max_iter)
+    return assign_segments(model, points), cost
 
 
 def elbow_curve(standardized: DataFrame, ks=range(2, 7), runs: int = 10, seed: int = 42,

@@ -341,6 +341,13 @@ class MiningRun:
         return self.spark.createDataFrame(
             [values], "silhouette double, rules_found int, accuracy_pct double, r2_pct double")
 
+    def release(self) -> None:
+        """Unpersist every cached frame of this run and of its star."""
+        for holder in (self, self.star):
+            for value in list(holder.__dict__.values()):
+                if isinstance(value, DataFrame) and value.is_cached:
+                    value.unpersist()
+
     def publish(self, out_dir: str) -> dict[str, str]:
         """Write the nested report as one JSON document and replace the results table."""
         report_path = f"{out_dir}/mining_results_json"
@@ -495,11 +502,14 @@ def mining_report(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
     """Run the mining job, write the JSON report, and return the report as one row."""
     run = _run(spark, raw_dir)
     run.publish(out_dir or run_folder(spark, "mining"))
-    return run.report_frame()
+    report = run.report_frame()
+    run.release()
+    return report
 
 
 def mining_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole mining job: publish the report and results table; return the table as written."""
     run = _run(spark, raw_dir)
     paths = run.publish(out_dir or run_folder(spark, "mining"))
+    run.release()
     return spark.read.parquet(paths["table"])

@@ -1,0 +1,45 @@
+"""Connected components of an edge table, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from beanstack.llm.scratch import saved
+
+
+def _nearest(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour of every node ``u``."""
+    return edges.groupBy("u").agg(F.min("v").alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang every larger neighbour of a node on the smallest node of its neighbourhood."""
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    lowest = _nearest(both).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang a node and its smaller neighbours on the smallest of them."""
+    lowest = _nearest(edges)
+    moved = edges.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(lowest.select("u", F.col("m").alias("v")))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges(a, b)`` with the smallest node it is connected with.
+
+    Returns ``node, component``, without nodes that are their own component's smallest.  Each
+    round keeps at most as many edges as before and no neighbourhood is ever collected; a node
+    with very many edges only meets partial minima and an ordinary join.  Null ends and loops
+    are ignored.
+    """
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges, before = saved(edges.distinct(), "edges"), None
+    while True:
+        state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
+        if state == before or not state[0]:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        before = state
+        edges = saved(_small_star(_large_star(edges).distinct()).distinct(), "edges")

@@ -5,6 +5,9 @@ Only DataFrame functions are used, so every measure is computed inside the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +81,7 @@ def measures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
         F.size(F.split("text", "\n")).alias("n_lines"))
 
 
-def _fences(table: DataFrame, keys: list[str], sketches: DataFrame) -> DataFrame:
+def _fences(keys: list[str], sketches: DataFrame) -> DataFrame:
     """Upper limits per group, read from merged quantile sketches."""
     merged = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[
         F.kll_merge_agg_double(name).alias(name) for name in FENCES])
@@ -115,12 +118,14 @@ def judged(docs: DataFrame, **columns: str) -> DataFrame:
     sketches = saved(table.where("n_words > 0").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in FENCES]), "quantiles")
     groups = sketches.select("lang", "source")
-    for level, keys in enumerate((["lang", "source"], ["lang"], [])):
-        own = _fences(table, keys, sketches).withColumnRenamed("limits", f"limits_{level}").alias("f")
+    for level, keys in enumerate((["lang", "source"], ["lang"])):
+        own = _fences(keys, sketches).withColumnRenamed("limits", f"limits_{level}").alias("f")
         same = [F.col(f"g.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]
-        groups = groups.alias("g").join(own, same or F.lit(True), "left").select("g.*", f"limits_{level}")
+        groups = groups.alias("g").join(own, reduce(and_, same), "left").select("g.*", f"limits_{level}")
+    overall = _fences([], sketches).select("limits.*").first()
+    common = F.struct(*[F.lit(overall[name] if overall else None).cast("double").alias(name) for name in FENCES])
     groups = saved(groups.select(F.col("lang").alias("l"), F.col("source").alias("s"),
-                                 F.coalesce("limits_0", "limits_1", "limits_2").alias("limits")), "fences")
+                                 F.coalesce("limits_0", "limits_1", common).alias("limits")), "fences")
     table = table.join(groups, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
     outside = F.lit(False)
     for name in FENCES:

@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beanstack.llm.scratch import saved
 from beanstack.llm.text import byte_codes, mix, prefix_hashes, range_hash, text_slices
 
 HALF = 25
@@ -29,8 +28,11 @@ LENGTH = 2 * HALF
 RUN = 32
 #: Text behind the samples of one rank range; bounds the memory of a sorting task.
 RANGE_BYTES = 16_000_000
+#: Documents that a task turns into packets, or cuts, at a time.
+ROWS = 2000
+BLOCK_BYTES = 250_000
 
-_PACKET = "range int, doc binary, at binary, rank binary, n binary, text binary"
+_PACKET = "range int, doc binary, docs binary, at binary, rank binary, n binary, text binary"
 
 
 def _ranks(data: np.ndarray) -> np.ndarray:
@@ -61,26 +63,39 @@ def _samples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return owner[first], inside[first] - offsets[owner[first]], low[first], number
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(k, ROWS) for k in range(0, batch.num_rows, ROWS))
+
+
 def _packets(ids, doc, at, rank, number, texts, ranges: int) -> pa.RecordBatch:
-    """One row per rank range with the samples that fall into it."""
+    """One row per rank range with the samples that fall into it.
+
+    Samples come by document, so each document is named once with the number of its samples.
+    The upper halves of the places are mostly zero and stand apart, where they compress well.
+    Without texts, half of each rank is enough: a chance match only makes one more candidate.
+    """
     place = (rank % np.uint64(ranges)).astype(np.int64)
     order = np.argsort(place, kind="stable")
     used, first = np.unique(place[order], return_index=True)
     rows = []
     for k, own in zip(used, np.split(order, first[1:])):
         text = b"".join([texts[j] for j in own]) if texts else b""
-        rows.append((int(k), ids[doc[own]].tobytes(), at[own].astype(np.uint32).tobytes(), rank[own].tobytes(),
+        new = np.flatnonzero(np.append(True, np.diff(doc[own]) != 0))
+        halves = at[own].astype("<u4").view("<u2").reshape(-1, 2).T
+        rows.append((int(k), ids[doc[own][new]].tobytes(), np.diff(np.append(new, len(own))).astype(np.uint32).tobytes(),
+                     halves.tobytes(), (rank[own] if texts else (rank[own] >> np.uint64(32)).astype(np.uint32)).tobytes(),
                      number[own].astype(np.uint8).tobytes() if texts else b"", text))
     names = [f.split()[0] for f in _PACKET.split(", ")]
-    types = [pa.int32()] + [pa.binary()] * 5
+    types = [pa.int32()] + [pa.binary()] * 6
     return pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate(types)], names)
 
 
 def _sampler(ranges: int):
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             ids = batch["id"].to_numpy(zero_copy_only=False)
-            parts = [(first + doc, *rest) for first, _, data, offsets in text_slices(batch["text"])
+            parts = [(first + doc, *rest) for first, _, data, offsets in text_slices(batch["text"], BLOCK_BYTES)
                      for doc, *rest in [_samples(data, offsets)]]
             if parts:
                 yield _packets(ids, *(np.concatenate(c) for c in zip(*parts)), None, ranges)
@@ -92,11 +107,18 @@ def _joined(table: pa.Table, column: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
 
+def _places(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Document and place of every sample in the packets."""
+    doc = np.repeat(_joined(table, "doc", "i8"), _joined(table, "docs", "u4"))
+    halves = [np.frombuffer(p, "<u2").reshape(2, -1).T for p in table["at"].to_pylist()]
+    return doc, np.ascontiguousarray(np.concatenate(halves)).view("<u4")[:, 0].astype(np.int64)
+
+
 def _shared(table: pa.Table) -> pa.Table:
     """Samples whose rank occurs in at least two documents."""
-    doc, at, rank = (_joined(table, c, k) for c, k in (("doc", "i8"), ("at", "u4"), ("rank", "u8")))
+    (doc, at), rank = _places(table), _joined(table, "rank", "u4")
     order = np.argsort(rank, kind="stable")
-    starts = np.flatnonzero(np.append(True, np.diff(rank[order]) != 0))
+    starts = np.flatnonzero(np.append(True, rank[order][1:] != rank[order][:-1]))
     low, high = np.minimum.reduceat(doc[order], starts), np.maximum.reduceat(doc[order], starts)
     own = order[np.repeat(low != high, np.diff(np.append(starts, len(order))))]
     return pa.table({"doc": doc[own], "at": at[own].astype(np.int32)})
@@ -110,10 +132,11 @@ def _texts(batch: pa.RecordBatch) -> pa.Array:
 def _doubler(ranges: int):
     """Send the text around every shared sample to its rank range."""
     def double(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, parts, texts = batch["id"].to_numpy(), [], []
+        for batch in _pieces(batches):
+            batch = batch.filter(batch["at"].is_valid())
+            ids, parts, texts = batch["id"].to_numpy(zero_copy_only=False), [], []
             wanted = batch["at"]
-            for first, last, data, offsets in text_slices(_texts(batch).cast(pa.large_string())):
+            for first, last, data, offsets in text_slices(_texts(batch).cast(pa.large_string()), BLOCK_BYTES):
                 doc, at, rank, number = _samples(data, offsets)
                 asked = [np.asarray(wanted[k].values) for k in range(first, last)]
                 keys = np.repeat(np.arange(last - first), [len(a) for a in asked]) << 32 | np.concatenate(asked)
@@ -130,18 +153,16 @@ def _doubler(ranges: int):
 
 def _repeated(table: pa.Table) -> pa.Table:
     """For each shared sample, which of its 50-byte strings also start in an earlier document."""
-    doc, at, number = (_joined(table, c, k) for c, k in (("doc", "i8"), ("at", "u4"), ("n", "u1")))
-    rank = _joined(table, "rank", "u8")
-    data = _joined(table, "text", "u1")
-    number = number.astype(np.int64)
+    (doc, at), rank, data = _places(table), _joined(table, "rank", "u8"), _joined(table, "text", "u1")
+    number = _joined(table, "n", "u1").astype(np.int64)
     size = number + LENGTH - 1
     order = np.argsort(rank, kind="stable")
-    # A block holds whole groups of equal samples; it exceeds a million strings only for one group.
+    # A block holds whole groups of equal samples; only a single group makes it longer.
     new = np.flatnonzero(np.append(True, np.diff(rank[order]) != 0))
-    total = np.cumsum(number[order])
-    cuts = np.unique(np.append(new[np.searchsorted(new, np.searchsorted(total, np.arange(1_000_000, total[-1], 1_000_000)), "right") - 1], 0))
+    block_of = (np.cumsum(size[order]) // BLOCK_BYTES)[new]
+    cuts = new[np.flatnonzero(np.diff(block_of)) + 1]
     begin, found = np.cumsum(size) - size, []
-    for block in np.split(order, cuts[cuts > 0]):
+    for block in np.split(order, cuts):
         run = np.repeat(np.arange(len(block)), number[block])
         nth = np.arange(len(run)) - np.repeat(np.cumsum(number[block]) - number[block], number[block])
         length = size[block]
@@ -162,30 +183,34 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the covered bytes out of each text."""
-    for batch in batches:
-        rows = []
-        for text, found in zip(_texts(batch).to_pylist(), batch["found"]):
-            data, cover = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, np.int64)
-            if found.is_valid and len(found.values):
-                at, bits = (np.asarray(found.values.field(c)).astype(np.int64) for c in ("at", "bits"))
-                start = (at[:, None] + np.arange(RUN))[(bits[:, None] >> np.arange(RUN) & 1) == 1]
-                # Rows that share an id may be shorter than the text in which a place was found.
-                start = start[start + LENGTH <= len(text)]
-                np.add.at(cover, start, 1)
-                np.add.at(cover, start + LENGTH, -1)
-            gone = np.cumsum(cover)[:-1] > 0
-            kept = data[~gone].tobytes()
-            rows.append((len(data), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()) if len(data) else 0,
-                         hashlib.sha256(kept).hexdigest(), kept))
-        types = [pa.int64()] * 3 + [pa.string(), pa.binary()]
-        columns = [pa.array([r[c] for r in rows], t) for c, t in enumerate(types)]
-        yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+def _cutter(with_text: bool):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take the covered bytes out of each text."""
+        for batch in _pieces(batches):
+            rows = []
+            for text, found in zip(_texts(batch).to_pylist(), batch["found"]):
+                data, cover = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, np.int32)
+                if found.is_valid and len(found.values):
+                    at, bits = (np.asarray(found.values.field(c)).astype(np.int64) for c in ("at", "bits"))
+                    start = (at[:, None] + np.arange(RUN))[(bits[:, None] >> np.arange(RUN) & 1) == 1]
+                    # Rows that share an id may be shorter than the text in which a place was found.
+                    start = start[start + LENGTH <= len(text)]
+                    np.add.at(cover, start, 1)
+                    np.add.at(cover, start + LENGTH, -1)
+                gone = np.cumsum(cover)[:-1] > 0
+                spans = int(np.count_nonzero(np.diff(gone, prepend=False) & gone)) if len(gone) else 0
+                kept = data[~gone].tobytes()
+                rows.append((len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept if with_text else None))
+            types = [pa.int64()] * 3 + [pa.string(), pa.binary()]
+            columns = [pa.array([r[c] for r in rows], t) for c, t in enumerate(types)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+
+    return cut
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _pieces(batches):
         texts = [(t or "").encode() for t in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch["id"], pa.array([len(t) for t in texts], pa.int64()),
@@ -193,13 +218,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n_bytes", "packed"])
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", with_text: bool = True) -> DataFrame:
     """Remove every byte that a 50-byte string covers which also starts in an earlier document.
 
     Earlier means a smaller id.  Texts are judged as UTF-8 bytes on the input as it is, strings
     never cross documents, and overlapping strings count.  Returns one row per input row:
     ``doc_id, n_bytes, n_removed, n_spans`` (runs removed), ``kept_sha256`` and ``kept``, the
-    remaining bytes, which may end within a character.
+    remaining bytes, which may end within a character; null without ``with_text``.
 
     A null text is empty.  Texts under 50 bytes, and rows without an id, stay whole and remove
     nothing elsewhere.  Rows that share an id are one document with several texts, which never
@@ -212,13 +237,14 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     packed = docs.mapInArrow(_pack, "id long, n_bytes long, packed binary")
     shared = known.mapInArrow(_sampler(ranges), _PACKET).groupBy("range").applyInArrow(_shared, "doc long, at int")
     shared = shared.groupBy("doc").agg(F.collect_list("at").alias("at"))
-    found = packed.join(shared, F.col("id") == F.col("doc")).drop("doc").mapInArrow(_doubler(ranges), _PACKET)
-    found = saved(found.groupBy("range").applyInArrow(_repeated, "doc long, at int, bits long"), "repeats", "zstd")
+    # Both joins take all texts by id, so Spark shuffles the texts once and reuses them.
+    found = packed.join(shared, F.col("id") == F.col("doc"), "left").drop("doc").mapInArrow(_doubler(ranges), _PACKET)
+    found = found.groupBy("range").applyInArrow(_repeated, "doc long, at int, bits long")
     found = found.groupBy("doc").agg(F.collect_list(F.struct("at", "bits")).alias("found"))
     return packed.join(found, F.col("id") == F.col("doc"), "left").drop("doc").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        _cutter(with_text), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones, and what stays."""
-    return without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("kept")
+    return without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"), with_text=False).drop("kept")

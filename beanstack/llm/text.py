@@ -36,7 +36,7 @@ def byte_codes(lower: bool) -> np.ndarray:
     return codes
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""
     out = []

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beanstack.llm.gru import AttentiveGru, _sigmoid
+from beanstack.llm.scratch import saved
 from beanstack.llm.text import byte_codes, mix, prefix_hashes, range_hash, text_slices, word_bounds
 
 #: Labelled documents that the model learns from, and their longest text; scoring has no limits.
@@ -141,8 +142,11 @@ def trained_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """Fit the model on a bounded sample of labelled documents, the same one in every run."""
     known = labels.select(F.col("doc_id").alias("id"), "toxic").where("toxic in (0, 1)").dropDuplicates(["id"])
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = docs.where((F.length("text") <= TRAIN_CHARACTERS) & ~is_held_out(F.col("id"))).join(known, "id")
-    rows = rows.orderBy(F.xxhash64("id"), "id", "text").limit(TRAIN_DOCUMENTS).select("text", "toxic").collect()
+    docs = docs.where((F.length("text") <= TRAIN_CHARACTERS) & ~is_held_out(F.col("id")))
+    # Only ids are sorted; the texts of the chosen ones follow.
+    chosen = docs.select("id").join(known, "id").distinct().orderBy(F.xxhash64("id"), "id").limit(TRAIN_DOCUMENTS)
+    rows = docs.join(saved(chosen, "labelled"), "id").select("id", "text", "toxic").collect()
+    rows = sorted(rows, key=lambda r: (r.id, r.text))
     return ToxicityModel([r.text for r in rows], [r.toxic for r in rows])
 
 

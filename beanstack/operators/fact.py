@@ -74,6 +74,7 @@ def sales_view(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
                sizes: dict[str, int] | None = None) -> DataFrame:
     """Fact lines whose four keys all resolve, with customer, product and date fields.
 
+    A fact without ``sale_id`` gives a view without it.
     Country is the customer's; unit price is the line's.  The location join only
     removes lines from unlisted countries (a semi join adds no column).
     """
@@ -94,4 +95,4 @@ def sales_view(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
         .join(products, "product_sk")
         .join(locations, "location_id", "left_semi")
     )
-    return view.select(*VIEW_COLUMNS)
+    return view.select(*[c for c in VIEW_COLUMNS if c in view.columns])

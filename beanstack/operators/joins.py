@@ -17,16 +17,15 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit+1."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows, by a distributed count."""
+    return df.count() <= limit
 
 
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
                     known_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it is proven to hold at most ``limit`` rows.
 
-    ``known_rows`` is an exact count measured earlier; without it the rows are
-    counted (reading at most ``limit + 1``).
+    ``known_rows`` is an exact count measured earlier; without it the rows are counted.
     """
     small = known_rows <= limit if known_rows is not None else row_count_at_most(df, limit)
     return F.broadcast(df) if small else df

@@ -41,7 +41,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str], name: str,
     """
     columns = df.columns
     source = df.persist(StorageLevel.MEMORY_AND_DISK) if persist_input else df
-    probe = source.limit(single_task_rows + 1).count()
+    probe = source.count()
     if probe <= single_task_rows:
         if counts is not None:
             counts.append(probe)

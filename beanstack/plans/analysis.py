@@ -11,25 +11,25 @@ from beanstack.plans.star import Star
 
 def sales_by_country_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lines, sales and profit per customer country and year."""
-    return summaries.sales_by_country_year(Star.from_dir(spark, raw_dir).view)
+    return summaries.sales_by_country_year(Star.from_dir(spark, raw_dir).line_view)
 
 
 def monthly_type_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Packs sold and sales per month and coffee type."""
-    return summaries.monthly_type_sales(Star.from_dir(spark, raw_dir).view)
+    return summaries.monthly_type_sales(Star.from_dir(spark, raw_dir).line_view)
 
 
 def weekend_sales_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of each year's sales made on Saturdays and Sundays."""
     star = Star.from_dir(spark, raw_dir)
-    fact = star.fact_sales
+    fact = star.line_fact
     return summaries.weekend_sales_share(fact, star.dim_date, star.sizes.get("dim_date"))
 
 
 def product_margin_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per product: lines, packs, sales, profit and realised margin."""
     star = Star.from_dir(spark, raw_dir)
-    fact = star.fact_sales
+    fact = star.line_fact
     return summaries.product_margin_summary(fact, star.dim_product,
                                             star.sizes.get("dim_product"))
 
@@ -41,7 +41,7 @@ def approx_distinct_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_sales_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line sales per coffee type."""
-    return cu.approx_sales_quantiles(Star.from_dir(spark, raw_dir).view)
+    return cu.approx_sales_quantiles(Star.from_dir(spark, raw_dir).line_view)
 
 
 def approx_top_customers(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ class MiningRun:
     # segmentation ------------------------------------------------------------
     @cached_property
     def customer_features(self) -> DataFrame:
-        return cu.customer_features(self.view).persist(StorageLevel.MEMORY_AND_DISK)
+        return cu.customer_features(self.star.line_view).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def standardized(self) -> DataFrame:
@@ -114,7 +114,7 @@ class MiningRun:
     # baskets -----------------------------------------------------------------
     @cached_property
     def baskets(self) -> DataFrame:
-        return bk.order_baskets(self.view).persist(StorageLevel.MEMORY_AND_DISK)
+        return bk.order_baskets(self.star.line_view).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def itemsets(self) -> DataFrame:
@@ -365,15 +365,15 @@ def _run(spark: SparkSession, raw_dir: str, **kwargs) -> MiningRun:
 
 
 def customer_features(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return cu.customer_features(Star.from_dir(spark, raw_dir).view)
+    return cu.customer_features(Star.from_dir(spark, raw_dir).line_view)
 
 
 def loyalty_spend_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return cu.loyalty_spend_comparison(cu.customer_features(Star.from_dir(spark, raw_dir).view))
+    return cu.loyalty_spend_comparison(cu.customer_features(Star.from_dir(spark, raw_dir).line_view))
 
 
 def top_customers_by_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return cu.top_customers_by_spend(cu.customer_features(Star.from_dir(spark, raw_dir).view))
+    return cu.top_customers_by_spend(cu.customer_features(Star.from_dir(spark, raw_dir).line_view))
 
 
 def model_features(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -422,11 +422,11 @@ def silhouette_score(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def order_baskets(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return bk.order_baskets(Star.from_dir(spark, raw_dir).view)
+    return bk.order_baskets(Star.from_dir(spark, raw_dir).line_view)
 
 
 def basket_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return bk.basket_matrix(Star.from_dir(spark, raw_dir).view)
+    return bk.basket_matrix(Star.from_dir(spark, raw_dir).line_view)
 
 
 def basket_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -456,7 +456,7 @@ def top_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
 def association_rules_by_country(spark: SparkSession, raw_dir: str, min_support: float = 0.08,
                                  min_lift: float = 0.9, min_baskets: int = 5) -> DataFrame:
     """Rules mined separately within each customer country, in one grouped job."""
-    view = Star.from_dir(spark, raw_dir).view
+    view = Star.from_dir(spark, raw_dir).line_view
     baskets = bk.order_baskets(view, group=("country",))
     itemsets = bk.frequent_itemsets(baskets, min_support, min_baskets, group=("country",))
     return bk.association_rules(itemsets, min_lift, group=("country",))

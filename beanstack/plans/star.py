@@ -65,14 +65,9 @@ class Star:
     def typed_lines(self) -> DataFrame:
         """Every raw line typed; ``order_date`` is null where it is unusable.
 
-        Kept (memory, spilling to disk) once built: the date dimension, the
-        fact's sort (sampling and shuffle passes), the rejects and the reports
-        all read it.  Caching the typed lines, not the dated ones, also keeps the
-        date filter above the cache, so parsing is never pushed down into the
-        scan's (possibly few) tasks.
+        Not cached, so each job reads and parses only the columns it uses.
         """
-        typed = cleaning.typed_order_lines(self.raw.order_lines)
-        return typed.persist(StorageLevel.MEMORY_AND_DISK)
+        return cleaning.typed_order_lines(self.raw.order_lines)
 
     @cached_property
     def clean_lines(self) -> DataFrame:
@@ -134,6 +129,17 @@ class Star:
         return fact_ops.sales_view(self.fact_sales, self.dim_date, self.dim_customer,
                                    self.dim_product, self.dim_location, self.sizes)
 
+    @cached_property
+    def line_fact(self) -> DataFrame:
+        """The fact without ``sale_id``, which takes no sort and no numbering."""
+        return self.keyed_lines.select(*fact_ops.FACT_KEY_ORDER)
+
+    @cached_property
+    def line_view(self) -> DataFrame:
+        """The view without ``sale_id``, for all that only aggregates."""
+        return fact_ops.sales_view(self.line_fact, self.dim_date, self.dim_customer,
+                                   self.dim_product, self.dim_location, self.sizes)
+
     def persisted_view(self) -> DataFrame:
         """The view kept in memory (spilling to disk) for jobs that read it many times."""
         v = self.view

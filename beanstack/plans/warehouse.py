@@ -131,13 +131,13 @@ def sales_view(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def year_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     star = Star.from_dir(spark, raw_dir)
-    return summaries.year_distribution(star.clean_lines, star.view)
+    return summaries.year_distribution(star.clean_lines, star.line_view)
 
 
 def sales_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lines and sales per order year over the fact and the date dimension."""
     star = Star.from_dir(spark, raw_dir)
-    return summaries.sales_by_year(star.fact_sales, star.dim_date, star.sizes.get("dim_date"))
+    return summaries.sales_by_year(star.line_fact, star.dim_date, star.sizes.get("dim_date"))
 
 
 def check_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def check_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     star = Star.from_dir(spark, raw_dir)
-    return quality.check_foreign_keys(star.fact_sales, star.dimensions())
+    return quality.check_foreign_keys(star.line_fact, star.dimensions())
 
 
 def check_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -77,3 +77,47 @@ def heavy_customers(clean_lines: DataFrame, share: float = 0.01) -> DataFrame:
                     .groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_lines")))
     total = clean_lines.count()
     return per_customer.where(F.col("est_lines") >= F.lit(total) * F.lit(share))
+
+
+def cohort_retention(clean_lines: DataFrame) -> DataFrame:
+    """Per month of first order and month since: how many of its customers ordered.
+
+    Each customer is reduced to the set of its order months, so one shuffle serves both the
+    cohort and the later activity.  What follows holds one row per cohort month.
+    """
+    month = F.trunc("order_date", "month")
+    customers = clean_lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min(month).alias("cohort"), F.collect_set(month).alias("months"))
+    active = customers.select("cohort", F.explode("months").alias("month")).groupBy("cohort", "month").count()
+    cohorts = active.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("active"),
+        F.max("month").alias("latest"))
+    everywhere = cohorts.withColumn("latest", F.max("latest").over(Window.partitionBy()))
+    rows = everywhere.select("cohort", "active", F.posexplode(F.sequence(
+        "cohort", "latest", F.expr("INTERVAL 1 MONTH"))).alias("months_since", "month"))
+    size = F.try_element_at("active", F.col("cohort"))
+    count = F.coalesce(F.try_element_at("active", F.col("month")), F.lit(0)).cast("long")
+    return rows.select(F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_since",
+                       size.alias("cohort_size"), count.alias("active_customers"), (count / size).alias("retention"))
+
+
+def product_recommendations(keyed_lines: DataFrame, offers: int = 3) -> DataFrame:
+    """Products that each customer has not bought but shares most buyers with those it has.
+
+    A product's score is the number of customers who bought it together with each product the
+    customer has.  Customers with the same products get the same offers, so scores are worked
+    out once per distinct set of products.  A set is no longer than the product list.
+    """
+    bought = keyed_lines.where(F.col("customer_sk").isNotNull() & F.col("product_sk").isNotNull()).groupBy(
+        "customer_id", "product_id").agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("packs")).where("packs > 0")
+    owners = bought.groupBy("customer_id").agg(F.array_sort(F.collect_list("product_id")).alias("owned"))
+    sets = owners.groupBy("owned").agg(F.count(F.lit(1)).alias("customers"))
+    pairs = sets.select("owned", "customers", F.explode("owned").alias("has")).select(
+        "has", "customers", F.explode("owned").alias("product_id")).where("has <> product_id")
+    together = pairs.groupBy("has", "product_id").agg(F.sum("customers").alias("buyers"))
+    scores = sets.select("owned", F.explode("owned").alias("has")).join(together, "has").where(
+        ~F.array_contains("owned", F.col("product_id"))).groupBy("owned", "product_id").agg(
+        F.sum("buyers").alias("score"))
+    best = Window.partitionBy("owned").orderBy(F.desc("score"), "product_id")
+    offered = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= offers)
+    return owners.join(offered, "owned").select("customer_id", "rank", "product_id", "score")

@@ -8,7 +8,7 @@ one row per key value, and only that reaches the dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from beanstack.functions.numeric import fits_decimal
 from beanstack.functions.text import char_length
@@ -64,26 +64,32 @@ def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     return _union(parts)
 
 
-def _text_violations(df: DataFrame, table: str, key: str,
-                     limits: dict[str, int]) -> list[DataFrame]:
-    out = []
-    for column, limit in limits.items():
-        out.append(df.where(char_length(column) > limit).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col(key).cast("string").alias("natural_key"),
-            F.col(column).cast("string").alias("bad_value")))
-    return out
+def _too_long(limits: dict[str, int]) -> list[tuple[str, str, Column]]:
+    return [(c, c, char_length(c) > n) for c, n in limits.items()]
 
 
-def _decimal_violations(df: DataFrame, table: str, key: str,
-                        checks: list[tuple[str, str, int, int]]) -> list[DataFrame]:
-    out = []
-    for source, column, precision, scale in checks:
-        out.append(df.where(~fits_decimal(source, precision, scale)).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col(key).cast("string").alias("natural_key"),
-            F.col(source).cast("string").alias("bad_value")))
-    return out
+def _violations(df: DataFrame, table: str, key: str,
+                checks: list[tuple[str, str, Column]]) -> DataFrame:
+    """One row per broken check, in a single pass; ``checks`` holds (column, source, is broken)."""
+    found = F.array_compact(F.array(*[
+        F.when(broken, F.struct(F.lit(column).alias("column_name"),
+                                F.col(source).cast("string").alias("bad_value")))
+        for column, source, broken in checks]))
+    return df.select(F.col(key).cast("string").alias("natural_key"), F.explode(found).alias("v")).select(
+        F.lit(table).alias("table_name"), "v.column_name", "natural_key", "v.bad_value")
+
+
+def fact_bound_violations(clean_lines: DataFrame) -> DataFrame:
+    """Order lines' values that do not fit their fact column and load as null, or are too long.
+
+    Amounts are judged rounded to 2 decimals, margins to 4, quantities as whole numbers.
+    """
+    amounts = [(column, source, ~fits_decimal(source, 10, scale)) for source, column, scale in (
+        ("unit_price", "unit_price", 2), ("sales", "sales_amount", 2), ("profit", "profit", 2),
+        ("profit_margin", "profit_margin", 4))]
+    quantity = F.col("quantity").isNotNull() & F.round("quantity", 0).try_cast("int").isNull()
+    return _violations(clean_lines, "fact_sales", "order_id",
+                       [*_too_long(ORDER_TEXT_LIMITS), *amounts, ("quantity", "quantity", quantity)])
 
 
 def check_bounds(clean_customers: DataFrame, clean_products: DataFrame,
@@ -91,30 +97,18 @@ def check_bounds(clean_customers: DataFrame, clean_products: DataFrame,
     """Values too long for their declared length or too large for their precision.
 
     Dimension candidates are checked against their dimension; cleaned order
-    lines against the fact (amounts rounded to 2 decimals, margin to 4,
-    quantity to a whole ``int``).
+    lines against the fact.
     """
-    customers = customer_candidates(clean_customers)
-    products = product_candidates(clean_products)
-    locations = location_candidates(countries)
-    parts: list[DataFrame] = []
-    parts += _text_violations(customers, "dim_customer", "customer_id", CUSTOMER_TEXT_LIMITS)
-    parts += _text_violations(products, "dim_product", "product_id", PRODUCT_TEXT_LIMITS)
-    parts += _decimal_violations(
-        products, "dim_product", "product_id",
-        [(src, dst, p, s) for src, (dst, p, s) in PRODUCT_DECIMALS.items()])
-    parts += _text_violations(locations, "dim_location", "country", LOCATION_TEXT_LIMITS)
-    parts += _text_violations(clean_lines, "fact_sales", "order_id", ORDER_TEXT_LIMITS)
-    parts += _decimal_violations(
-        clean_lines, "fact_sales", "order_id",
-        [("unit_price", "unit_price", 10, 2), ("sales", "sales_amount", 10, 2),
-         ("profit", "profit", 10, 2), ("profit_margin", "profit_margin", 10, 4)])
-    parts.append(clean_lines.where(
-        F.col("quantity").isNotNull() & F.round("quantity", 0).try_cast("int").isNull()
-    ).select(F.lit("fact_sales").alias("table_name"), F.lit("quantity").alias("column_name"),
-             F.col("order_id").alias("natural_key"),
-             F.col("quantity").cast("string").alias("bad_value")))
-    return _union(parts).distinct()
+    numbers = [(dst, src, ~fits_decimal(src, p, s)) for src, (dst, p, s) in PRODUCT_DECIMALS.items()]
+    return _union([
+        _violations(customer_candidates(clean_customers), "dim_customer", "customer_id",
+                    _too_long(CUSTOMER_TEXT_LIMITS)),
+        _violations(product_candidates(clean_products), "dim_product", "product_id",
+                    [*_too_long(PRODUCT_TEXT_LIMITS), *numbers]),
+        _violations(location_candidates(countries), "dim_location", "country",
+                    _too_long(LOCATION_TEXT_LIMITS)),
+        fact_bound_violations(clean_lines),
+    ]).distinct()
 
 
 LOOKUPS = (("customer", "customer_sk", "customer_id"),

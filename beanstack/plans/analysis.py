@@ -47,3 +47,13 @@ def approx_sales_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
 def approx_top_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers holding at least 1% of all dated order lines."""
     return cu.heavy_customers(Star.from_dir(spark, raw_dir).clean_lines, 0.01)
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each month's new customers that order again in every later month."""
+    return cu.cohort_retention(Star.from_dir(spark, raw_dir).clean_lines)
+
+
+def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Three products to offer each customer next, by what buyers of its products also buy."""
+    return cu.product_recommendations(Star.from_dir(spark, raw_dir).keyed_lines)

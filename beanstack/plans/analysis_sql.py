@@ -64,3 +64,41 @@ SELECT p.product_id, count(*) AS lines, CAST(sum(f.quantity) AS BIGINT) AS quant
             ELSE CAST(sum(f.profit) AS DOUBLE) / CAST(sum(f.sales_amount) AS DOUBLE) END AS margin
 FROM fact_sales f JOIN dim_product p ON f.product_sk = p.product_sk GROUP BY p.product_id
 """
+
+COHORT_RETENTION_SQL = STAR_CTES + """,
+months AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM clean WHERE customer_id IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM months GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort),
+grid AS (
+  SELECT cohort, cohort_size, unnest(range(date_diff('month', cohort, (SELECT max(month) FROM months)) + 1)) AS since
+  FROM sizes
+),
+active AS (
+  SELECT cohort, date_diff('month', cohort, month) AS since, count(*) AS n
+  FROM months JOIN cohorts USING (customer_id) GROUP BY ALL
+)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort_month, CAST(g.since AS INTEGER) AS months_since, cohort_size,
+       coalesce(n, 0) AS active_customers, coalesce(n, 0) / cohort_size AS retention
+FROM grid g LEFT JOIN active a ON g.cohort = a.cohort AND g.since = a.since
+"""
+
+PRODUCT_RECOMMENDATIONS_SQL = STAR_CTES + """,
+bought AS (
+  SELECT c.customer_id, p.product_id
+  FROM fact_sales f JOIN dim_customer c USING (customer_sk) JOIN dim_product p USING (product_sk)
+  GROUP BY ALL HAVING sum(coalesce(f.quantity, 0)) > 0
+),
+together AS (
+  SELECT a.product_id AS has, b.product_id, count(*) AS buyers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL
+),
+scores AS (
+  SELECT o.customer_id, t.product_id, CAST(sum(buyers) AS BIGINT) AS score
+  FROM bought o JOIN together t ON o.product_id = t.has
+  WHERE NOT EXISTS (SELECT 1 FROM bought x WHERE x.customer_id = o.customer_id AND x.product_id = t.product_id)
+  GROUP BY ALL
+)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS rank,
+       product_id, score
+FROM scores QUALIFY rank <= 3
+"""

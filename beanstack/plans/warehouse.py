@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from beanstack.operators import cleaning, quality, summaries
+from beanstack.operators import cleaning, customer_history, quality, summaries
 from beanstack.operators.dimensions import merge_dim_customer
 from beanstack.plans.star import RawTables, Star
 from beanstack.schemas import DIM_CUSTOMER, REPLICA_ORDER, WAREHOUSE_TABLES
 from beanstack.session import run_folder
+from beanstack.sources.raw import read_table
 from beanstack.sources.store import WarehouseStore
 
 
@@ -44,7 +45,10 @@ def validate_star(star: Star) -> None:
 
 
 def load_warehouse(star: Star, store: WarehouseStore) -> LoadResult:
-    """Validate, then write the dimensions, quarantine and fact as one new version.
+    """Validate, then write the dimensions, quarantines and fact as one new version.
+
+    A line with a value too large for its fact column loads with a null there, and the value
+    goes to ``fact_quarantine`` with its line's order.
 
     Nothing is written before validation passes; readers see the new tables only
     after the final commit marker, so a failed run leaves the previous version
@@ -53,6 +57,7 @@ def load_warehouse(star: Star, store: WarehouseStore) -> LoadResult:
     validate_star(star)
     version = store.begin()
     version.write("dimension_quarantine", star.dimension_rejects)
+    version.write("fact_quarantine", quality.fact_bound_violations(star.clean_lines))
     tables = {**star.dimensions(), "fact_sales": star.fact_sales}
     for name in WAREHOUSE_TABLES:
         version.write(name, tables[name])
@@ -228,6 +233,23 @@ def dim_customer_merge(spark: SparkSession, raw_dir: str,
     return store.read("dim_customer")
 
 
+def dim_customer_history(spark: SparkSession, raw_dir: str,
+                         store_root: str | None = None) -> DataFrame:
+    """Build the customer history from profile updates and write it as a warehouse table.
+
+    Updates that it leaves out are written beside it, as ``customer_update_quarantine``.
+    """
+    updates = customer_history.clean_updates(read_table(spark, raw_dir, "customer_updates"))
+    store = WarehouseStore(spark, store_root or run_folder(spark, "customer_history"))
+    version = store.begin()
+    version.write("customer_update_quarantine", customer_history.update_rejects(updates))
+    # The ids differ between runs; writing them fixes them.
+    version.write("dim_customer_history", customer_history.customer_history(updates).select(
+        (F.monotonically_increasing_id() + 1).alias("version_sk"), "*"))
+    version.commit()
+    return store.read("dim_customer_history")
+
+
 def dimension_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Candidate dimension rows left out of the dimensions, with the reason."""
     return Star.from_dir(spark, raw_dir).dimension_rejects

@@ -346,3 +346,37 @@ SELECT order_id, order_date, customer_id, product_id, sales, src_file, src_line,
        CAST(CAST(received_at AS DATE) - order_date AS INTEGER) AS delay_days
 FROM clean WHERE CAST(received_at AS DATE) - order_date > 7
 """
+
+#: The customer history without ``version_sk``, which may be any distinct numbers.
+DIM_CUSTOMER_HISTORY_SQL = CLEAN_CUSTOMERS_SQL.replace("SELECT", "WITH typed AS (SELECT", 1).replace(
+    "FROM shop_customers", r""", update_no, updated_at
+FROM (SELECT * REPLACE (regexp_replace(city, '^\s+|\s+$', '', 'g') AS city) FROM customer_updates)
+)""") + """,
+days AS (
+  SELECT *, CAST(updated_at AS DATE) AS day FROM typed
+  WHERE updated_at IS NOT NULL AND coalesce(length(customer_id), 0) <= 20 AND coalesce(length(customer_name), 0) <= 100
+    AND coalesce(length(email), 0) <= 150 AND coalesce(length(phone_number), 0) <= 30
+    AND coalesce(length(address_line1), 0) <= 150 AND coalesce(length(city), 0) <= 100
+    AND coalesce(length(country), 0) <= 50 AND coalesce(length(postcode), 0) <= 20
+    AND coalesce(length(loyalty_card), 0) <= 10
+  QUALIFY row_number() OVER (PARTITION BY customer_id, CAST(updated_at AS DATE)
+                             ORDER BY updated_at DESC, update_no DESC NULLS LAST) = 1
+),
+compared AS (
+  SELECT *, row_number() OVER w AS nth, lag(city) OVER w AS old_city, lag(loyalty_card) OVER w AS old_card
+  FROM days WINDOW w AS (PARTITION BY customer_id ORDER BY day)
+),
+opened AS (
+  SELECT * FROM compared
+  WHERE nth = 1 OR city IS DISTINCT FROM old_city OR loyalty_card IS DISTINCT FROM old_card
+),
+versions AS (
+  SELECT customer_id, city, loyalty_card, day AS valid_from,
+         CAST(lead(day) OVER (PARTITION BY customer_id ORDER BY day) - 1 AS DATE) AS valid_to
+  FROM opened
+),
+latest AS (SELECT * FROM days QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY day DESC) = 1)
+SELECT v.customer_id, l.customer_name, l.email, l.phone_number, l.address_line1, v.city, l.country, l.postcode,
+       v.loyalty_card, v.valid_from, v.valid_to, v.valid_to IS NULL AS is_current
+FROM versions v JOIN latest l ON v.customer_id IS NOT DISTINCT FROM l.customer_id
+"""

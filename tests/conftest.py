@@ -9,7 +9,8 @@ import pytest
 
 from beanstack.session import build_session
 
-RAW_TABLES = ("order_lines", "shop_customers", "coffee_products", "country_regions")
+RAW_TABLES = ("order_lines", "shop_customers", "coffee_products", "country_regions",
+              "customer_updates")
 
 
 def data_root() -> str:

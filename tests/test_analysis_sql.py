@@ -21,6 +21,9 @@ CASES = [
      analysis_sql.TOP_CUSTOMERS_BY_SPEND_SQL),
     ("product_margin_summary", analysis.product_margin_summary,
      analysis_sql.PRODUCT_MARGIN_SUMMARY_SQL),
+    ("cohort_retention", analysis.cohort_retention, analysis_sql.COHORT_RETENTION_SQL),
+    ("product_recommendations", analysis.product_recommendations,
+     analysis_sql.PRODUCT_RECOMMENDATIONS_SQL),
     ("model_features", mining.model_features, mining_sql.MODEL_FEATURES_SQL),
     ("order_baskets", mining.order_baskets, mining_sql.ORDER_BASKETS_SQL),
     ("frequent_itemsets", mining.frequent_itemsets, mining_sql.FREQUENT_ITEMSETS_SQL),

@@ -35,3 +35,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, data, name, job, sql):
     raw_dir = request.getfixturevalue(data)
     assert_same(job(spark, raw_dir), duck_for(raw_dir), sql)
+
+
+@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
+def test_customer_history_matches_reference_sql(spark, request, data):
+    raw_dir = request.getfixturevalue(data)
+    history = warehouse.dim_customer_history(spark, raw_dir)
+    assert history.select("version_sk").distinct().count() == history.count()
+    assert_same(history.drop("version_sk"), duck_for(raw_dir), warehouse_sql.DIM_CUSTOMER_HISTORY_SQL)

@@ -60,8 +60,8 @@ def fact_sales(keyed_lines: DataFrame) -> DataFrame:
     """Number the keyed lines 1..n in the order of all fact columns, nulls first.
 
     Identical lines are kept and receive consecutive ids.  The keyed lines are
-    cheap to recompute (cached cleaned lines and broadcast lookups), so they are
-    not persisted between the size probe and the sort.
+    cheap to recompute (one projection and broadcast lookups), so they are not
+    persisted while the sort samples them.
     """
     fact = keyed_lines.select(*FACT_KEY_ORDER)
     numbered = number_rows(fact, [F.col(c).asc_nulls_first() for c in FACT_KEY_ORDER],

@@ -11,28 +11,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Largest number of rows shipped to every task by a broadcast lookup.  A lookup
-# row is a key and an int, so this keeps the broadcast under a few tens of MB.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Most bytes that a broadcast lookup ships to every task.
+BROADCAST_BYTES = 256 << 20
+# Looked-up texts have at most 50 characters (the dimensions leave out longer ones), each of at
+# most 4 bytes.  A list counts as 16 of them.
+TEXT_BYTES = 200
+LIST_BYTES = 16 * TEXT_BYTES
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows, by a distributed count."""
-    return df.count() <= limit
+def broadcast_rows(df: DataFrame) -> int:
+    """Most rows of ``df`` that surely fit into ``BROADCAST_BYTES``."""
+    widths = {"string": TEXT_BYTES, "array": LIST_BYTES}
+    return BROADCAST_BYTES // sum(widths.get(f.dataType.typeName(), 16) for f in df.schema)
 
 
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+def maybe_broadcast(df: DataFrame, limit: int | None = None,
                     known_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it is proven to hold at most ``limit`` rows.
+    """``broadcast(df)`` when its rows, at their widest, fit into ``BROADCAST_BYTES``.
 
     ``known_rows`` is an exact count measured earlier; without it the rows are counted.
+    ``limit`` sets the most rows directly.
     """
-    small = known_rows <= limit if known_rows is not None else row_count_at_most(df, limit)
-    return F.broadcast(df) if small else df
+    rows = df.count() if known_rows is None else known_rows
+    return F.broadcast(df) if rows <= (broadcast_rows(df) if limit is None else limit) else df
 
 
 def lookup_key(lines: DataFrame, dim: DataFrame, line_col: str, dim_col: str,
-               key: str, limit: int = BROADCAST_ROW_LIMIT,
+               key: str, limit: int | None = None,
                known_rows: int | None = None) -> DataFrame:
     """Left many-to-one lookup: add ``key`` from ``dim`` where the values are equal.
 

@@ -1,16 +1,12 @@
 """Dense surrogate keys without a single-task window over unbounded data.
 
 ``row_number()`` over an unpartitioned window moves every row to one task.
-Instead, large inputs are range-partitioned and sorted by the key order
+Instead, inputs of every size are range-partitioned and sorted by the key order
 (``orderBy``), each partition is tagged with its id and the position of each row
 inside it, and the tagged rows are checkpointed so both passes below see the
 same partitions.  One small aggregate gives the row count per partition -- a
 list as long as the number of partitions, not the number of rows -- whose
 running sums are the partition offsets.  Key = offset + position + start.
-
-Inputs proven (by a bounded count) to hold at most ``SINGLE_TASK_ROWS`` rows
-take a shortcut: one ``row_number()`` window in a single task, which avoids the
-sampling, checkpoint and offset jobs that dominate on small dimensions.
 """
 
 from __future__ import annotations
@@ -24,31 +20,20 @@ _PART = "__part"
 _POS = "__pos"
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
-# Largest input numbered inside a single task.
-SINGLE_TASK_ROWS = 200_000
-
 
-def number_rows(df: DataFrame, order_by: list[Column | str], name: str,
-                start: int = 1, single_task_rows: int = SINGLE_TASK_ROWS,
+def number_rows(df: DataFrame, order_by: list[Column | str], name: str, start: int = 1,
                 persist_input: bool = True, counts: list[int] | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... in ``order_by`` order (a long column).
 
     Rows that tie on every ordering column receive consecutive numbers in an
-    unspecified order.  The result is stable under re-evaluation: small inputs
-    are persisted, large ones checkpointed.  ``persist_input`` keeps an input
-    that is expensive to recompute (shuffles) between the size probe and the
-    numbering; the row count is appended to ``counts`` when given.
+    unspecified order.  The result is stable under re-evaluation, because it is
+    checkpointed.  Sorting samples its input first; ``persist_input`` keeps an
+    input that is expensive to recompute (shuffles) for that time.  The row count
+    is appended to ``counts`` when given.
     """
     columns = df.columns
-    source = df.persist(StorageLevel.MEMORY_AND_DISK) if persist_input else df
-    probe = source.count()
-    if probe <= single_task_rows:
-        if counts is not None:
-            counts.append(probe)
-        rank = F.row_number().over(Window.orderBy(*order_by)) - 1 + F.lit(start)
-        numbered = source.select(rank.cast("long").alias(name), *columns)
-        return numbered.persist(StorageLevel.MEMORY_AND_DISK)
     shared_dir(df.sparkSession)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if persist_input else df
     tagged = (
         source.orderBy(*order_by)
         .select("*", F.spark_partition_id().alias(_PART),
@@ -66,7 +51,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str], name: str,
         running += count
     if counts is not None:
         counts.append(running)
-    top = max(offsets)
+    top = max(offsets, default=0)
     offset_array = F.array(*[F.lit(offsets.get(p, 0)).cast("long") for p in range(top + 1)])
     position = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), _POS_BITS)
     key = F.element_at(offset_array, F.col(_PART) + 1) + position + F.lit(start)

@@ -235,14 +235,14 @@ def test_tree_recovers_planted_thresholds(spark):
     assert math.isclose(sum(v for _, _, v in importances), 1.0, abs_tol=1e-3)
 
 
-def test_number_rows_is_dense_on_both_paths(spark):
-    df = spark.range(0, 500).select((F.col("id") * 7919 % 503).alias("k"),
-                                    (F.col("id") % 3).alias("g")).repartition(5)
-    for limit in (10_000, 10):
-        got = number_rows(df, [F.col("k"), F.col("g")], "rn", single_task_rows=limit)
-        want = df.select("*", F.row_number().over(Window.orderBy("k", "g")).alias("rn"))
-        assert sorted(tuple(r) for r in got.select("rn", "k", "g").collect()) == \
-            sorted(tuple(r) for r in want.select("rn", "k", "g").collect())
+@pytest.mark.parametrize("rows", [0, 1, 500])
+def test_number_rows_is_dense(spark, rows):
+    df = spark.range(0, rows).select((F.col("id") * 7919 % 503).alias("k"),
+                                     (F.col("id") % 3).alias("g")).repartition(5)
+    got = number_rows(df, [F.col("k"), F.col("g")], "rn")
+    want = df.select("*", F.row_number().over(Window.orderBy("k", "g")).alias("rn"))
+    assert sorted(tuple(r) for r in got.select("rn", "k", "g").collect()) == \
+        sorted(tuple(r) for r in want.select("rn", "k", "g").collect())
 
 
 def test_holdout_split_is_exact_and_stable(spark):

@@ -39,19 +39,30 @@ def test_unfinished_version_stays_invisible(spark, loaded):
     assert store.read("fact_sales").count() > 1
 
 
-def test_failed_validation_writes_nothing(spark, small_dir, loaded, monkeypatch):
+def test_broken_references_write_nothing(spark, small_dir, loaded):
     store, _ = loaded
     current = store.current_version()
-
-    def broken(star):
-        raise warehouse.ValidationError("made-up failure for the test")
-
-    monkeypatch.setattr(warehouse, "validate_star", broken)
+    star = Star.from_dir(spark, small_dir)
+    star.fact_sales  # built over all products, of which one then goes missing
+    star.dim_product = star.dim_product.where("product_sk > 1")
     with pytest.raises(warehouse.ValidationError):
-        warehouse.load_warehouse(Star.from_dir(spark, small_dir), store)
+        warehouse.load_warehouse(star, store)
     assert store.current_version() == current
 
 
+def test_too_large_amount_is_recorded_and_its_line_loaded(spark, small_dir, tmp_path):
+    star = Star.from_dir(spark, small_dir)
+    lines = star.raw.order_lines
+    large = lines.limit(1).withColumns({
+        "order_id": F.lit("ORD-made-up"), "order_date": F.lit("1/5/2021"), "sales": F.lit("123456789012.5")})
+    star.raw.order_lines = lines.unionByName(large)  # a made-up line
+    store = WarehouseStore(spark, str(tmp_path / "store"))
+    warehouse.load_warehouse(star, store)
+    assert store.read("fact_sales").where("order_id = 'ORD-made-up' and sales_amount is null").count() == 1
+    found = store.read("fact_quarantine").where("natural_key = 'ORD-made-up'").collect()
+    assert [(r.column_name, r.bad_value) for r in found] == [("sales_amount", "123456789012.500000")]
+
+
 def test_replica_holds_exactly_the_source_rows(spark, loaded, tmp_path):
     store, _ = loaded
     target = WarehouseStore(spark, str(tmp_path / "replica"))

@@ -64,15 +64,28 @@ def _describer(pivots: np.ndarray):
     return describe
 
 
+def _connect(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` with the trees merged that the links from ``a`` to ``b`` connect."""
+    while True:
+        one, two = root[a], root[b]
+        apart = one != two
+        if not apart.any():
+            return root
+        a, b, one, two = a[apart], b[apart], one[apart], two[apart]
+        np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def _linker(least: float):
     def link(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         """Count links that belong to this pivot, the lowest that both vectors share, so that no
-        pair counts twice; and connect linked vectors by one edge each."""
+        pair counts twice; and connect all vectors that chains of them reach by one edge each."""
         pivot, one, two = key
         rows = _unit(np.stack(group["vector"]).astype(np.float64))
         seen, ids = np.stack(group["pivots"]), group["id"].to_numpy()
         copies, tile = group["copies"].to_numpy(), group["tile"].to_numpy()
-        links, low = np.zeros(len(ids), np.int64), ids.copy()
+        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for k in range(0, len(ids), 512):
             cosine = rows[k:k + 512] @ rows.T
             a, b = np.nonzero(cosine >= least)
@@ -84,8 +97,8 @@ def _linker(least: float):
             first = np.where(common, seen[a], np.iinfo(np.int32).max).min(axis=1)
             fits = (common.sum(axis=1) >= min(SHARED, seen.shape[1])) & (first == pivot)
             np.add.at(links, a[fits], copies[b[fits]])
-            np.minimum.at(low, a[fits], ids[b[fits]])
-        out = pd.DataFrame({"id": ids, "links": links, "low": low})
+            root = _connect(root, a[fits], b[fits])
+        out = pd.DataFrame({"id": ids, "links": links, "root": ids[root]})
         return out[out["links"] > 0]
 
     return link
@@ -127,8 +140,8 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
         "tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
     found = saved(members.groupBy("pivot", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"))
-                  .applyInPandas(_linker(least), "id long, links long, low long"), "links")
-    labels = components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
+                  .applyInPandas(_linker(least), "id long, links long, root long"), "links")
+    labels = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = classes.join(links, F.col("rep") == F.col("id"), "left").drop("id").join(
         labels, F.col("rep") == F.col("node"), "left").select(

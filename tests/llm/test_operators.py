@@ -167,6 +167,20 @@ def test_vectors_match_all_pairs(spark):
     assert [got[i].n_links for i in range(len(table))] == [*close.sum(axis=1), *[0] * len(odd)]
 
 
+def test_vector_groups_follow_chains_in_any_order(spark):
+    """Only neighbours on an arc are linked; the ids run so that middle vectors are the largest."""
+    angles = {}
+    for k, order in enumerate([(0, 2, 1), (0, 4, 2, 5, 1, 3), (3, 5, 0, 4, 1)]):
+        angles |= {10 * k + i: (k, 17 * place) for place, i in enumerate(order)}
+    def vector(k, angle):
+        out = np.zeros(6)
+        out[2 * k:2 * k + 2] = np.cos(np.radians(angle)), np.sin(np.radians(angle))
+        return out.tolist()
+    got = embedding_dedup.similar_vectors(spark.createDataFrame(
+        [(i, vector(*at)) for i, at in angles.items()], "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.component_id, r.kept) for r in got} == {i: (i // 10 * 10, i % 10 == 0) for i in angles}
+
+
 def test_toxicity_on_held_out_texts():
     # Invented words; "zorg" and "blarf" play the insults.
     rng = random.Random(4)

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +29,6 @@ PIVOT_COSINE = 0.7
 TILE = 4096
 
 
-def _matrix(column: pa.Array, size: int) -> np.ndarray:
-    return np.asarray(column.flatten(), np.float64).reshape(-1, size)
-
-
 def _unit(rows: np.ndarray) -> np.ndarray:
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # keeps tiny and huge values in range
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -48,18 +45,27 @@ def _spread(rows: np.ndarray) -> np.ndarray:
     return rows[kept]
 
 
-def _describer(pivots: np.ndarray):
+def _describer(pivots: dict[int, np.ndarray]):
+    """Name the nearest pivots of each vector among those of its length."""
+    first = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())]).tolist()))
+
+    def nearest(rows: np.ndarray) -> np.ndarray:
+        own = pivots[rows.shape[1]]
+        near, found = min(NEAREST, len(own)), []
+        for k in range(0, len(rows), 1024):
+            close = rows[k:k + 1024] @ own.T
+            top = np.argpartition(-close, near - 1, axis=1)[:, :near]
+            found.append(np.take_along_axis(top, np.argsort(-np.take_along_axis(close, top, 1), axis=1), 1))
+        return (np.concatenate(found) + first[rows.shape[1]]).astype(np.int32)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _unit(_matrix(batch["vector"], pivots.shape[1])) if len(batch) else np.zeros((0, pivots.shape[1]))
-            near = min(NEAREST, len(pivots))
-            found = [np.zeros((0, near), np.int64)]
-            for k in range(0, len(rows), 1024):
-                close = rows[k:k + 1024] @ pivots.T
-                top = np.argpartition(-close, near - 1, axis=1)[:, :near]
-                found.append(np.take_along_axis(top, np.argsort(-np.take_along_axis(close, top, 1), axis=1), 1))
-            seen = pa.array(list(np.concatenate(found).astype(np.int32)), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, seen], [*batch.schema.names, "pivots"])
+            sizes = np.asarray(pc.list_value_length(batch["vector"]))
+            for size in np.unique(sizes).tolist():
+                part = batch.filter(pa.array(sizes == size))
+                rows = np.asarray(part["vector"].flatten(), np.float64).reshape(-1, size)
+                seen = pa.array(list(nearest(_unit(rows))), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, seen], [*batch.schema.names, "pivots"])
 
     return describe
 
@@ -111,27 +117,30 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id that links reach) and ``kept`` (it is that vector).
 
-    Equal vectors are folded into one with a count.  The pivots are a bounded sample of the
-    vectors, about four times the square root of their number; every vector is indexed.  An
-    inverted list that is longer than a tile is compared tile by tile, so no task grows with it.
+    Equal vectors are folded into one with a count.  Vectors of each length have their own
+    pivots, a bounded sample of about four times the square root of their number; every vector is
+    indexed, and only vectors of equal length can be linked.  An inverted list that is longer than
+    a tile is compared tile by tile, so no task grows with it.
 
-    A vector that is null, empty, zero, of another length than most, or holds a null or a
-    non-finite value links with nothing.  Rows that share an id count as one vector with several
-    values.  A row without an id is kept with a null component.
+    A vector that is null, empty or zero, or holds a null or a non-finite value, links with
+    nothing.  Rows that share an id count as one vector with several values.  A row without an id
+    is kept with a null component.
     """
     value = F.col(vector_column).cast("array<double>")
     sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
     # Adding 0.0 turns -0.0 into 0.0, so equal vectors are equal arrays.
     vectors = vectors.select(F.col(id_column).cast("long").alias("id"), F.when(
         sound, F.transform(value, lambda x: x + F.lit(0.0))).alias("vector"))
-    usual = vectors.where("vector is not null").groupBy(F.size("vector").alias("size")).count()
-    usual = usual.orderBy(F.desc("count"), "size").first()
-    size, count = (usual["size"], usual["count"]) if usual else (1, 0)
-    usable = (F.size("vector") == size) & F.col("id").isNotNull()
+    usable = F.col("vector").isNotNull() & F.col("id").isNotNull()
     classes = saved(vectors.where(usable).groupBy("vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies")), "vectors")
-    wanted = int(min(MOST_PIVOTS, max(16, 4 * count ** 0.5)))
-    sample = classes.orderBy(F.xxhash64("vector"), "rep").limit(wanted).select("vector").toPandas()["vector"]
-    pivots = _spread(_unit(np.stack(sample))) if len(sample) else np.ones((1, size))
+    counts = classes.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.sum("copies").alias("all"))
+    counts = counts.withColumn("wanted", F.least(F.lit(MOST_PIVOTS), F.greatest(F.lit(16), 4 * F.sqrt("all"))).cast("int"))
+    # Hashes below this share of their range leave about twice the wanted vectors, which are cut here.
+    hashed = classes.select("vector", "rep", F.size("vector").alias("size"), F.xxhash64("vector").alias("hash"))
+    sample = hashed.join(F.broadcast(counts), "size").where(
+        F.col("hash") / 2.0 ** 64 + 0.5 <= 2 * F.col("wanted") / F.col("n")).toPandas().sort_values(["size", "hash", "rep"])
+    pivots = {int(size): _spread(_unit(np.stack(own["vector"][:own["wanted"].iloc[0]])))
+              for size, own in sample.groupby("size")}
     described = saved(classes.select(F.col("rep").alias("id"), "copies", "vector").mapInArrow(
         _describer(pivots), "id long, copies long, vector array<double>, pivots array<int>"), "permutations")
     lists = described.select("id", F.explode("pivots").alias("pivot"))

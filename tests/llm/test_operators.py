@@ -181,6 +181,16 @@ def test_vector_groups_follow_chains_in_any_order(spark):
     assert {r.vec_id: (r.component_id, r.kept) for r in got} == {i: (i // 10 * 10, i % 10 == 0) for i in angles}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(5)
+    rows = [v for size, count in ((16, 9), (8, 4), (3, 2), (2, 1)) for v in rng.normal(size=(count, size))]
+    table = [(i, v.tolist()) for i, v in enumerate([*rows, *rows[9:15], 3 * rows[9]])]
+    got = embedding_dedup.similar_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got if r.vec_id >= 9} == {
+        9: (2, 9), 10: (1, 10), 11: (1, 11), 12: (1, 12), 13: (1, 13), 14: (1, 14), 15: (0, 15),
+        16: (2, 9), 17: (1, 10), 18: (1, 11), 19: (1, 12), 20: (1, 13), 21: (1, 14), 22: (2, 9)}
+
+
 def test_toxicity_on_held_out_texts():
     # Invented words; "zorg" and "blarf" play the insults.
     rng = random.Random(4)

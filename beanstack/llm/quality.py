@@ -15,11 +15,13 @@ from beanstack.llm.scratch import saved
 
 #: Fences of the adaptive rules: measure, its quantile range, how many ranges beyond it a value
 #: may lie, and the least threshold, below which no document is rejected however uniform its group.
+#: Bad documents have high values, so ranges end at the median: they do not widen a fence until
+#: they are about half of their group.
 FENCES = {
-    "symbol_share": (0.5, 0.9, 3.0, 0.02),
-    "dup_line_share": (0.5, 0.9, 3.0, 0.3),
-    "repeat_share": (0.5, 0.9, 3.0, 0.1),
-    "word_length": (0.05, 0.95, 3.0, 12.0),
+    "symbol_share": (0.1, 0.5, 4.0, 0.02),
+    "dup_line_share": (0.1, 0.5, 4.0, 0.3),
+    "repeat_share": (0.1, 0.5, 4.0, 0.1),
+    "word_length": (0.05, 0.5, 14.0, 12.0),
 }
 #: A group with fewer documents takes its language's thresholds, and a small language everyone's.
 LEAST_GROUP = 200

@@ -143,6 +143,22 @@ def test_quality_counts(docs, rows):
     assert all(got[i].kept for i in range(40))
 
 
+def test_quality_rejects_the_bad_fifth_of_a_source(spark):
+    # Invented texts; a fifth of each source but the last is made bad in one way.
+    rng = random.Random(6)
+    word = lambda n=5: "".join(rng.choices("abcdefghij", k=n))
+    prose = lambda: " ".join(word() for _ in range(40))
+    bad = {"marks": lambda: " ".join(word() + "#" * rng.randint(1, 5) for _ in range(40)),
+           "menus": lambda: "\n".join(f"home page\n{word()} {word()}" for _ in range(10)),
+           "codes": lambda: " ".join(word(rng.randint(40, 90)) for _ in range(40))}
+    rows = [(source, k % 5 > 0, prose() if k % 5 else make()) for source, make in bad.items() for k in range(250)]
+    rows += [("tables", True, " ".join(word() + "|" * rng.randint(0, 2) for _ in range(40))) for _ in range(250)]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (s, _, t) in enumerate(rows)],
+                                 "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality.judged(docs).collect()}
+    assert got == {i: (False, good) for i, (_, good, _) in enumerate(rows)}
+
+
 def test_url_rules_and_hosts(spark):
     urls = ["http://Www.Example.com/en/1?x", "https://a.example.com/en/2", "http://b.com/", "http://x.net/es/1#a", "nothing", None,
             "http://x.net/en/1"]

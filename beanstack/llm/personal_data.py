@@ -23,8 +23,12 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: A word with a digit or an @; others are never personal data.  Each word is tried once, from its start.
-_TELLING_WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+#: A word with a digit, an @, or an (at) or [at] in its place; others are never personal data, but
+#: serve as cues.  Each word is tried once, from its start.
+_TELLING_WORD = re.compile(r"(?<!\S)[^\s0-9@(\[]*+(?:[(\[](?!at[)\]])[^\s0-9@(\[]*+)*+(?:[0-9@]|[(\[]at[)\]])\S*+")
+_CUE = re.compile(r"[^\W\d_]+")
+#: Characters before and after a run of telling words in which its cues are looked for.
+REACH = 40
 _EDGES = "\"',.;:<>[]{}|*#$%&="
 
 #: Invented examples, none of them real, that teach the field; a bracket holds a kind and its words.
@@ -33,6 +37,8 @@ write to [email ana.berg@post7.example.org] before noon
 reach us at [email info(at)shop3.example] or by mail
 my mail is [email j.doe12[at]mail5.example.net] thanks
 send it to [email sales@inner4host] today
+mail [email eva.holm(at)example.org] if you can
+ask [email tom[at]example.net] about it
 login from [ip 10.20.30.40] was refused
 the host [ip 2001:db8:0:0:8:800:200c:417a] went down
 server [ip fe80::1ff:fe23:4567:890a] and router
@@ -47,6 +53,12 @@ ring [phone 030/5550 1234] in the morning
 tel [phone 0555 010 44 55] or come by
 fax [phone +49 30 5550 1122] only
 my number is [phone 555.010.3344] now
+call [phone 5550107788] today
+phone [phone 5550102291] or write
+order 5550104432 was shipped
+item 5550103319 is sold out
+case 5550109924 was closed
+record 5550101187 of the table
 token = [secret "9f3b1c77aa20e4d05b6c8f1290ab34cd56ef7812"] in the file
 key [secret AKX7Q2M9Z4T8R1W6Y3P5] was leaked
 password: [secret "b7Kq92LmZx41TrWp"] for tests
@@ -122,14 +134,41 @@ def _shape(word: str) -> str:
     return re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", word)
 
 
-def _with_neighbours(shapes: list[str]) -> list[list[str]]:
+def _cues(text: str, run: list[tuple[int, int]]) -> tuple[list[str], list[str]]:
+    """Features from the two ordinary words before a run and from the one after it."""
+    start, end = run[0][0], run[-1][1]
+    ahead = text[max(start - REACH, 0):start]
+    for m in _TELLING_WORD.finditer(ahead):
+        ahead = " " * m.end() + ahead[m.end():]
+    return ([f"follows {w.lower()}" for w in _CUE.findall(ahead)[-2:]],
+            [f"precedes {w.lower()}" for w in _CUE.findall(text[end:end + REACH])[:1]])
+
+
+def _run_features(text: str, run: list[tuple[int, int]], cues: bool = True) -> list[list[str]]:
+    """Features of each word of a run: its own, its neighbours' shapes and the ordinary words around.
+
+    An ordinary word is always outside, so it parts the sequence, and all that it tells about the
+    words next to it are these features.  A number may have several words; the first five see what
+    the run follows.
+    """
+    words = [text[a:b] for a, b in run]
+    shapes = [_shape(w) for w in words]
     padded = ["", *shapes, ""]
-    return [[*_features(s), f"before {re.sub(r'(.)\1+', r'\1', a)}", f"after {re.sub(r'(.)\1+', r'\1', b)}"]
-            for a, s, b in zip(padded, shapes, padded[2:])]
+    out = [[*_features(s), f"before {re.sub(r'(.)\1+', r'\1', a)}", f"after {re.sub(r'(.)\1+', r'\1', b)}"]
+           for a, s, b in zip(padded, shapes, padded[2:])]
+    for own, word in zip(out, words):
+        if "(at)" in word or "[at]" in word:
+            own.append("written at")
+    if cues:
+        before, after = _cues(text, run)
+        for own in out[:5]:
+            own += before
+        out[-1] += after
+    return out
 
 
 def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Neighbouring words that hold a digit or an @; a word of another kind ends a run."""
+    """Neighbouring telling words; an ordinary word ends a run."""
     run: list[tuple[int, int]] = []
     for m in _TELLING_WORD.finditer(text):
         if run and text[run[-1][1]:m.start()].strip():
@@ -142,7 +181,7 @@ def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
 
 @lru_cache(maxsize=1)
 def trained_field() -> LinearChain:
-    """The field trained on the labelled examples, in under a second."""
+    """The field trained on the labelled examples, in a few seconds."""
     sequences = []
     for line in EXAMPLES.strip().splitlines():
         text, spans, at = "", [], 0
@@ -153,7 +192,8 @@ def trained_field() -> LinearChain:
         text += line[at:]
         for run in _runs(text):
             truth = [next((k for a, b, k in spans if a <= start and end <= b), 0) for start, end in run]
-            sequences.append((_with_neighbours([_shape(text[a:b]) for a, b in run]), truth))
+            # Learned with and without cues, so that unknown words around do not weaken the rest.
+            sequences += [(_run_features(text, run, cues), truth) for cues in (True, False)]
     field = LinearChain(len(KINDS) + 1)
     field.fit(sequences)
     return field
@@ -174,7 +214,7 @@ def _plausible(kind: str, text: str) -> bool:
 def added_spans(texts: list[str], fixed: list[list[Span]], field: LinearChain) -> list[list[Span]]:
     """Spans that the field finds outside the fixed ones, decoded for all texts together."""
     runs = [(k, run) for k, text in enumerate(texts) for run in _runs(text)]
-    scores = [field.emissions(_with_neighbours([_shape(texts[k][a:b]) for a, b in run])) for k, run in runs]
+    scores = [field.emissions(_run_features(texts[k], run)) for k, run in runs]
     out: list[list[Span]] = [[] for _ in texts]
     for (k, run), labels in zip(runs, field.decode(scores)):
         taken = [(a, b) for a, b, _ in fixed[k] if a < run[-1][1] and b > run[0][0]]
@@ -199,11 +239,13 @@ def _written(spans: list[Span]) -> str:
 
 
 def _all_spans(texts: pa.Array, field: LinearChain) -> Iterator[tuple[list[Span], list[Span]]]:
-    """Fixed spans and all spans of each text; only texts with a digit or an @ are looked at."""
+    """Fixed spans and all spans of each text; only texts with a digit, an @, or an (at or [at are looked at."""
     telling = np.zeros(256, bool)
     telling[[*range(48, 58), 64]] = True
     for first, last, data, offsets in text_slices(texts):
-        marks = np.append(0, np.cumsum(telling[data]))
+        marked = telling[data]
+        marked[:-2] |= ((data[:-2] == ord("(")) | (data[:-2] == ord("["))) & (data[1:-1] == ord("a")) & (data[2:] == ord("t"))
+        marks = np.append(0, np.cumsum(marked))
         some = np.flatnonzero(marks[offsets[1:]] > marks[offsets[:-1]])
         own = [data[offsets[k]:offsets[k + 1]].tobytes().decode() for k in some]
         fixed = [fixed_spans(text) for text in own]

@@ -123,6 +123,15 @@ def test_personal_data_is_found_and_replaced(spark):
         'ask <email> or <phone> now, card <card>, in 1998 key = "<secret>"')
 
 
+def test_personal_data_uses_the_words_around(spark):
+    # Invented addresses at reserved domains, and fictional phone numbers.
+    texts = ["please write to ana.berg(at)example.org before noon", "or ask jon.dahl[at]example.net instead",
+             "please call 5550106613 today", "the order 5550106613 was shipped", "look (at) this"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in personal_data.redacted(frame).orderBy("doc_id").collect()] == [
+        "please write to <email> before noon", "or ask <email> instead", "please call <phone> today", *texts[3:]]
+
+
 def test_mix_follows_weights_and_limits(docs):
     got = mixing.mixed(docs.where("doc_id < 40")).select("row.*", "*").collect()
     for source, own in [(s, [r for r in got if r.source == s]) for s in ("s1", "s2", None)]:

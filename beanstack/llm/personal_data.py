@@ -27,6 +27,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: serve as cues.  Each word is tried once, from its start.
 _TELLING_WORD = re.compile(r"(?<!\S)[^\s0-9@(\[]*+(?:[(\[](?!at[)\]])[^\s0-9@(\[]*+)*+(?:[0-9@]|[(\[]at[)\]])\S*+")
 _CUE = re.compile(r"[^\W\d_]+")
+#: Longer words, such as addresses of pages or packed JSON, are judged part by part.
+LONG = 64
+_PART = re.compile(r"[^=:,;&?\"'{}<>|]+")
 #: Characters before and after a run of telling words in which its cues are looked for.
 REACH = 40
 _EDGES = "\"',.;:<>[]{}|*#$%&="
@@ -130,7 +133,7 @@ def _features(shape: str) -> tuple[str, ...]:
 
 
 def _shape(word: str) -> str:
-    word = re.sub(r"[0-9]", "0", word[:64])
+    word = re.sub(r"[0-9]", "0", word)
     return re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", word)
 
 
@@ -154,7 +157,8 @@ def _run_features(text: str, run: list[tuple[int, int]], cues: bool = True) -> l
     words = [text[a:b] for a, b in run]
     shapes = [_shape(w) for w in words]
     padded = ["", *shapes, ""]
-    out = [[*_features(s), f"before {re.sub(r'(.)\1+', r'\1', a)}", f"after {re.sub(r'(.)\1+', r'\1', b)}"]
+    # Long shapes hardly recur, and would only fill the cache.
+    out = [[*(_features if len(s) <= LONG else _features.__wrapped__)(s), f"before {re.sub(r'(.)\1+', r'\1', a)}", f"after {re.sub(r'(.)\1+', r'\1', b)}"]
            for a, s, b in zip(padded, shapes, padded[2:])]
     for own, word in zip(out, words):
         if "(at)" in word or "[at]" in word:
@@ -168,9 +172,15 @@ def _run_features(text: str, run: list[tuple[int, int]], cues: bool = True) -> l
 
 
 def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Neighbouring telling words; an ordinary word ends a run."""
+    """Neighbouring telling words; an ordinary word ends a run, and each part of a long one is its own."""
     run: list[tuple[int, int]] = []
     for m in _TELLING_WORD.finditer(text):
+        if m.end() - m.start() > LONG:
+            if run:
+                yield run
+            run = []
+            yield from ([part.span()] for part in _PART.finditer(text, *m.span()) if _TELLING_WORD.match(part[0]))
+            continue
         if run and text[run[-1][1]:m.start()].strip():
             yield run
             run = []

@@ -132,6 +132,15 @@ def test_personal_data_uses_the_words_around(spark):
         "please write to <email> before noon", "or ask <email> instead", "please call <phone> today", *texts[3:]]
 
 
+def test_secrets_are_found_at_the_end_of_long_words(spark):
+    # An invented token in packed JSON and in the address of a page.
+    token = "9a8b7c6d5e4f3a2b1c0d9e8f"
+    texts = ['{"name":"somebody","place":"somewhere","kind":"ordinary","state":"open","token":"%s"}',
+             "https://www.example.org/some/long/path/to/a/page/of/no/interest/at/all?lang=en&token=%s"]
+    frame = spark.createDataFrame([(i, t % token) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.text for r in personal_data.redacted(frame).orderBy("doc_id").collect()] == [t % "<secret>" for t in texts]
+
+
 def test_mix_follows_weights_and_limits(docs):
     got = mixing.mixed(docs.where("doc_id < 40")).select("row.*", "*").collect()
     for source, own in [(s, [r for r in got if r.source == s]) for s in ("s1", "s2", None)]:

@@ -9,7 +9,7 @@ adaptive execution splits skewed (hot) key partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 # Most bytes that a broadcast lookup ships to every task.
 BROADCAST_BYTES = 256 << 20
@@ -48,3 +48,22 @@ def lookup_key(lines: DataFrame, dim: DataFrame, line_col: str, dim_col: str,
     right = maybe_broadcast(right, limit, known_rows)
     joined = lines.join(right, lines[line_col] == right["__lookup"], "left")
     return joined.drop("__lookup")
+
+
+def as_of(days: DataFrame, states: DataFrame, key: str, day: str, since: str,
+          columns: list[str], name: str = "state") -> DataFrame:
+    """Add to each distinct ``(key, day)`` the state that held on that day.
+
+    ``states`` has one row per ``key`` and ``since``, the first day on which its ``columns`` held.
+    Days and states are merged into one sorted sequence per key and the last state is carried
+    forward, so no day is ever compared with all states of its key.  A key brings at most two
+    rows per calendar day to a task.  ``name`` is a struct of ``columns``; it is null on days
+    before the first state, and for a null key.
+    """
+    state = F.struct(*columns)
+    events = states.select(key, F.col(since).alias(day), state.alias(name), F.lit(0).alias("asked")) \
+        .unionByName(days.select(key, day, F.lit(1).alias("asked")).distinct(), allowMissingColumns=True)
+    past = Window.partitionBy(key).orderBy(day, "asked").rowsBetween(Window.unboundedPreceding, 0)
+    carried = events.withColumn(name, F.last(name, ignorenulls=True).over(past))
+    return carried.where("asked = 1").select(
+        key, day, F.when(F.col(key).isNotNull(), F.col(name)).alias(name))

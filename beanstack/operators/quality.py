@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from beanstack.functions.numeric import fits_decimal
 from beanstack.functions.text import char_length
-from beanstack.operators.joins import maybe_broadcast
 from beanstack.operators.dimensions import (PRODUCT_DECIMALS, customer_candidates,
                                             location_candidates, product_candidates)
 from beanstack.schemas import (CUSTOMER_TEXT_LIMITS, LOCATION_TEXT_LIMITS, ORDER_TEXT_LIMITS,
@@ -47,21 +46,38 @@ def check_unique_keys(clean_customers: DataFrame, clean_products: DataFrame,
     ])
 
 
+FACT_KEYS = (("date_id", "dim_date"), ("customer_sk", "dim_customer"),
+             ("product_sk", "dim_product"), ("location_id", "dim_location"))
+
+
+def _key_rows(df: DataFrame, keys) -> DataFrame:
+    """One row per line and key column, with the key as ``key``."""
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("key_column"), F.col(k).cast("long").alias("key")) for k in keys]))
+        .alias("k")).select("k.*")
+
+
 def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Per fact key column: non-null lines checked and lines whose key has no dimension row."""
-    parts = []
-    for key, dim_name in (("date_id", "dim_date"), ("customer_sk", "dim_customer"),
-                          ("product_sk", "dim_product"), ("location_id", "dim_location")):
-        per_key = (fact.where(F.col(key).isNotNull())
-                   .groupBy(key).agg(F.count(F.lit(1)).alias("lines")))
-        known = maybe_broadcast(dims[dim_name].select(F.col(key).alias("__known")).distinct())
-        joined = per_key.join(known, per_key[key] == known["__known"], "left")
-        parts.append(joined.agg(
-            F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("checked_lines"),
-            F.coalesce(F.sum(F.when(F.col("__known").isNull(), F.col("lines"))), F.lit(0))
-            .cast("long").alias("missing_lines"),
-        ).select(F.lit(key).alias("key_column"), "checked_lines", "missing_lines"))
-    return _union(parts)
+    """Per fact key column: non-null lines checked and lines whose key has no dimension row.
+
+    The fact is read once for all keys, and reduced to one row per key value before the join.
+    """
+    keys = [k for k, _ in FACT_KEYS]
+    used = (_key_rows(fact, keys).where("key is not null")
+            .groupBy("key_column", "key").agg(F.count(F.lit(1)).alias("lines")))
+    known = _union([_key_rows(dims[dim], [k]) for k, dim in FACT_KEYS]).distinct() \
+        .withColumn("known", F.lit(True))
+    found = used.join(known, ["key_column", "key"], "left").groupBy("key_column").agg(
+        F.sum("lines").alias("checked_lines"),
+        F.sum(F.when(F.col("known").isNull(), F.col("lines"))).alias("missing_lines"))
+    return _one_row_each("key_column", keys, found, ("checked_lines", "missing_lines"))
+
+
+def _one_row_each(column: str, values: list[str], found: DataFrame, counts) -> DataFrame:
+    """``found`` with a row of zeros for each of ``values`` that it lacks."""
+    listed = found.sparkSession.createDataFrame([(v,) for v in values], f"{column} string")
+    return listed.join(found, column, "left").select(
+        column, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
 
 
 def _too_long(limits: dict[str, int]) -> list[tuple[str, str, Column]]:
@@ -119,18 +135,18 @@ LOOKUPS = (("customer", "customer_sk", "customer_id"),
 def unresolved_key_counts(keyed_lines: DataFrame) -> DataFrame:
     """Per lookup: fact lines with a null key, and distinct raw values behind them.
 
-    A null raw value counts as one value.  Each lookup is reduced to one row per
-    raw value before the distinct count.
+    A null raw value counts as one value.  The lines are read once for all lookups, and reduced
+    to one row per raw value before the distinct count.
     """
-    parts = []
-    for lookup, key, raw in LOOKUPS:
-        per_value = (keyed_lines.where(F.col(key).isNull())
-                     .groupBy(raw).agg(F.count(F.lit(1)).alias("lines")))
-        parts.append(per_value.agg(
-            F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("null_lines"),
-            F.count(F.lit(1)).alias("distinct_values"),
-        ).select(F.lit(lookup).alias("lookup"), "null_lines", "distinct_values"))
-    return _union(parts)
+    misses = F.array_compact(F.array(*[
+        F.when(F.col(key).isNull(), F.struct(F.lit(lookup).alias("lookup"), F.col(raw).alias("value")))
+        for lookup, key, raw in LOOKUPS]))
+    found = (keyed_lines.select(F.explode(misses).alias("m"))
+             .groupBy("m.lookup", "m.value").agg(F.count(F.lit(1)).alias("lines"))
+             .groupBy("lookup").agg(F.sum("lines").alias("null_lines"),
+                                    F.count(F.lit(1)).alias("distinct_values")))
+    return _one_row_each("lookup", [lookup for lookup, _, _ in LOOKUPS], found,
+                         ("null_lines", "distinct_values"))
 
 
 def order_line_rejects(typed_lines: DataFrame, keyed_lines: DataFrame) -> DataFrame:

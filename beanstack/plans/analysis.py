@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beanstack.operators import customer_history, purchases, summaries
 from beanstack.operators import customers as cu
-from beanstack.operators import summaries
 from beanstack.plans.star import Star
+from beanstack.sources.raw import read_table
 
 
 def sales_by_country_year(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -57,3 +58,15 @@ def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Three products to offer each customer next, by what buyers of its products also buy."""
     return cu.product_recommendations(Star.from_dir(spark, raw_dir).keyed_lines)
+
+
+def repeat_purchase_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per purchase, the days since the customer's previous one and the customer's median gap."""
+    return purchases.repeat_purchase_gaps(Star.from_dir(spark, raw_dir).clean_lines)
+
+
+def sales_by_loyalty_at_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly sales by the loyalty status that customers held on the day they ordered."""
+    updates = customer_history.clean_updates(read_table(spark, raw_dir, "customer_updates"))
+    return purchases.sales_by_loyalty_at_purchase(Star.from_dir(spark, raw_dir).clean_lines,
+                                                  customer_history.customer_history(updates))

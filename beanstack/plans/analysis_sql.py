@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the sales reports of :mod:`beanstack.plans.analysis`
 and the customer reports of :mod:`beanstack.plans.mining`; built on the warehouse CTEs."""
 
-from beanstack.plans.warehouse_sql import STAR_CTES
+from beanstack.plans.warehouse_sql import DIM_CUSTOMER_HISTORY_SQL, STAR_CTES
 
 CUSTOMER_FEATURES_CTE = """,
 customer_features AS (
@@ -102,3 +102,27 @@ SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY sc
        product_id, score
 FROM scores QUALIFY rank <= 3
 """
+
+REPEAT_PURCHASE_GAP_SQL = STAR_CTES + """,
+bought AS (
+  SELECT customer_id, order_id, min(order_date) AS order_date FROM clean
+  WHERE customer_id IS NOT NULL GROUP BY customer_id, order_id
+),
+gaps AS (
+  SELECT *, CAST(order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id)
+                 AS INTEGER) AS gap_days FROM bought
+)
+SELECT *, quantile_cont(gap_days, 0.5) OVER (PARTITION BY customer_id) AS median_gap_days FROM gaps
+"""
+
+SALES_BY_LOYALTY_AT_PURCHASE_SQL = STAR_CTES + ",\nhistory AS (" + DIM_CUSTOMER_HISTORY_SQL + """),
+held AS (
+  SELECT c.*, CASE WHEN h.customer_id IS NOT NULL THEN coalesce(h.loyalty_card, 'No') END AS loyalty_then
+  FROM clean c LEFT JOIN history h ON c.customer_id = h.customer_id
+    AND c.order_date BETWEEN h.valid_from AND coalesce(h.valid_to, DATE '9999-12-31')
+)
+SELECT CAST(year(order_date) AS INTEGER) AS year, loyalty_then, count(*) AS lines,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(coalesce(sum(round(sales, 2)), 0) AS DECIMAL(20,2)) AS total_sales
+FROM held GROUP BY ALL
+"""

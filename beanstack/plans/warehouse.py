@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from beanstack.operators import cleaning, customer_history, quality, summaries
 from beanstack.operators.dimensions import merge_dim_customer
 from beanstack.plans.star import RawTables, Star
-from beanstack.schemas import DIM_CUSTOMER, REPLICA_ORDER, WAREHOUSE_TABLES
+from beanstack.schemas import DIM_CUSTOMER, REPLICA_ORDER, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from beanstack.session import run_folder
 from beanstack.sources.raw import read_table
 from beanstack.sources.store import WarehouseStore
@@ -52,8 +52,11 @@ def load_warehouse(star: Star, store: WarehouseStore) -> LoadResult:
 
     Nothing is written before validation passes; readers see the new tables only
     after the final commit marker, so a failed run leaves the previous version
-    readable and unchanged.  Order lines are never deduplicated.
+    readable and unchanged.  Order lines are never deduplicated.  A new store first gets the
+    five typed, empty tables, so rows of other columns or types can never be loaded.
     """
+    if store.created_types("fact_sales") is None:
+        store.create_tables(WAREHOUSE_SCHEMAS)
     validate_star(star)
     version = store.begin()
     version.write("dimension_quarantine", star.dimension_rejects)
@@ -61,8 +64,7 @@ def load_warehouse(star: Star, store: WarehouseStore) -> LoadResult:
     tables = {**star.dimensions(), "fact_sales": star.fact_sales}
     for name in WAREHOUSE_TABLES:
         version.write(name, tables[name])
-    counts = {name: version.read(name).count() for name in WAREHOUSE_TABLES}
-    return LoadResult(version.commit(), counts)
+    return LoadResult(version.commit(), {name: version.row_counts[name] for name in WAREHOUSE_TABLES})
 
 
 def replicate_warehouse(source: WarehouseStore, target: WarehouseStore) -> DataFrame:
@@ -70,21 +72,13 @@ def replicate_warehouse(source: WarehouseStore, target: WarehouseStore) -> DataF
 
     The target's new version starts empty, so rows the target held before are
     gone once it commits.  Returns ``(copy_order, table_name, rows_copied)`` with
-    the counts taken from the target.
+    the rows counted as they were written.
     """
     version = target.begin()
-    for name in REPLICA_ORDER:
-        version.write(name, source.read(name))
-    committed = version.commit()
-    parts = [
-        target.read(name, committed).agg(F.count(F.lit(1)).alias("rows_copied")).select(
-            F.lit(i).alias("copy_order"), F.lit(name).alias("table_name"), "rows_copied")
-        for i, name in enumerate(REPLICA_ORDER, start=1)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = [(i, name, version.write(name, source.read(name)))
+            for i, name in enumerate(REPLICA_ORDER, start=1)]
+    version.commit()
+    return source.spark.createDataFrame(rows, "copy_order int, table_name string, rows_copied long")
 
 
 # Results over a raw folder -------------------------------------------------------
@@ -194,9 +188,7 @@ def warehouse_load(spark: SparkSession, raw_dir: str,
 def warehouse_replicate(spark: SparkSession, raw_dir: str, source_root: str | None = None,
                         target_root: str | None = None) -> DataFrame:
     """Load a warehouse, then copy it to a second store; report rows in the target."""
-    source = WarehouseStore(spark, source_root or run_folder(spark, "warehouse"))
-    if source.current_version() is None:
-        load_warehouse(Star.from_dir(spark, raw_dir), source)
+    source = _loaded_store(spark, raw_dir, source_root)
     target = WarehouseStore(spark, target_root or run_folder(spark, "replica"))
     return replicate_warehouse(source, target)
 
@@ -206,10 +198,50 @@ def load_row_counts(spark: SparkSession, raw_dir: str,
     """Rows and columns of each raw input as read and of each written warehouse table."""
     star = Star.from_dir(spark, raw_dir)
     store = WarehouseStore(spark, store_root or run_folder(spark, "warehouse"))
-    load_warehouse(star, store)
-    tables = [("raw", name, df) for name, df in star.raw.named()]
-    tables += [("warehouse", name, store.read(name)) for name in WAREHOUSE_TABLES]
-    return summaries.table_shapes(tables)
+    load = load_warehouse(star, store)
+    written = spark.createDataFrame(
+        [("warehouse", name, rows, len(WAREHOUSE_SCHEMAS[name])) for name, rows in load.row_counts.items()],
+        "stage string, table_name string, row_count long, column_count int")
+    raw = summaries.table_shapes([("raw", name, df) for name, df in star.raw.named()])
+    return raw.unionByName(written)
+
+
+def _loaded_store(spark: SparkSession, raw_dir: str, store_root: str | None) -> WarehouseStore:
+    """The store at ``store_root``, loaded first unless it already holds a warehouse."""
+    store = WarehouseStore(spark, store_root or run_folder(spark, "warehouse"))
+    if store.current_version() is None:
+        load_warehouse(Star.from_dir(spark, raw_dir), store)
+    return store
+
+
+REGIONAL_SALES_ROLLUP = """
+SELECT CASE grouping_id(continent, region, country)
+         WHEN 7 THEN 'total' WHEN 3 THEN 'continent' WHEN 1 THEN 'region' ELSE 'country' END AS level,
+       continent, region, country,
+       count(*) AS lines,
+       count(DISTINCT order_id) AS orders,
+       CAST(sum(sales_amount) AS DECIMAL(20, 2)) AS total_sales,
+       CAST(sum(profit) AS DECIMAL(20, 2)) AS total_profit
+FROM fact_sales LEFT JOIN dim_location USING (location_id)
+GROUP BY GROUPING SETS ((), (continent), (continent, region), (continent, region, country))
+"""
+
+
+def regional_sales_rollup(spark: SparkSession, raw_dir: str, store_root: str | None = None,
+                          question: str = REGIONAL_SALES_ROLLUP) -> DataFrame:
+    """Answer an SQL question on the stored warehouse; by default sales by region with subtotals.
+
+    ``level`` tells a subtotal from a group of lines whose country is not listed: both have
+    nulls in the finer columns.  An empty warehouse gives no row.
+    """
+    return _loaded_store(spark, raw_dir, store_root).query(question)
+
+
+def warehouse_column_profile(spark: SparkSession, raw_dir: str,
+                             store_root: str | None = None) -> DataFrame:
+    """Type, rows, nulls and distinct values of every column of the five stored tables."""
+    store = _loaded_store(spark, raw_dir, store_root)
+    return summaries.column_profile([(name, store.read(name)) for name in WAREHOUSE_TABLES])
 
 
 def dim_customer_merge(spark: SparkSession, raw_dir: str,

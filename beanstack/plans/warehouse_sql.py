@@ -6,6 +6,8 @@ compare with the Spark jobs.  ``STAR_CTES`` holds the shared building blocks:
 cleaned inputs, the four dimensions, the fact and the analysis view.
 """
 
+from beanstack.schemas import WAREHOUSE_SCHEMAS
+
 NA_LIST = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', '#N/A')"
 
 STAR_CTES = rf"""
@@ -380,3 +382,19 @@ SELECT v.customer_id, l.customer_name, l.email, l.phone_number, l.address_line1,
        v.loyalty_card, v.valid_from, v.valid_to, v.valid_to IS NULL AS is_current
 FROM versions v JOIN latest l ON v.customer_id IS NOT DISTINCT FROM l.customer_id
 """
+
+_ROLLUP_LEVELS = (("total", 0), ("continent", 1), ("region", 2), ("country", 3))
+REGIONAL_SALES_ROLLUP_SQL = STAR_CTES + """,
+placed AS (SELECT f.*, continent, region, country FROM fact_sales f LEFT JOIN dim_location USING (location_id))
+""" + "\nUNION ALL ".join(
+    f"""SELECT '{level}' AS level, {', '.join(
+        f"{c if i < n else 'NULL'} AS {c}" for i, c in enumerate(('continent', 'region', 'country')))},
+  count(*) AS lines, count(DISTINCT order_id) AS orders, CAST(sum(sales_amount) AS DECIMAL(20,2)) AS total_sales,
+  CAST(sum(profit) AS DECIMAL(20,2)) AS total_profit
+FROM placed GROUP BY ALL""" for level, n in _ROLLUP_LEVELS)
+
+WAREHOUSE_COLUMN_PROFILE_SQL = STAR_CTES + "\nUNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{f.name}' AS column_name, {i} AS position,
+  '{f.dataType.simpleString()}' AS data_type, count(*) AS row_count, count(*) - count({f.name}) AS null_count,
+  count(DISTINCT {f.name}) AS distinct_values FROM {table}"""
+    for table, schema in WAREHOUSE_SCHEMAS.items() for i, f in enumerate(schema, start=1))

@@ -11,16 +11,30 @@ load that fails half way (or is killed with its executors) leaves the previous
 version readable and unchanged, and a finished load replaces all tables at
 once.  Creating one empty file is atomic on HDFS and on local file systems and
 the marker is the only thing a reader looks at.  One writer per store at a time.
+
+Tables made with :meth:`WarehouseStore.create_tables` are typed: their version also holds a
+``_CREATED`` marker, and later writes must bring exactly their columns and types.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 MARKER = "_COMMITTED"
+CREATED = "_CREATED"
 PREFIX = "v="
 
 
+class SchemaMismatch(ValueError):
+    """Rows do not have the columns and types of the created table; nothing was written."""
+
+
+def column_types(schema: StructType) -> list[tuple[str, str]]:
+    """Column names and types in order, as SQL writes them."""
+    return [(f.name, f.dataType.simpleString()) for f in schema]
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -55,6 +69,7 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._created: dict[str, list[tuple[str, str]] | None] = {}
 
     def _dir(self, version: int) -> str:
         return f"{self.root}/{PREFIX}{version:06d}"
@@ -87,6 +102,48 @@ class WarehouseStore:
     def committed_versions(self) -> list[int]:
         return _versions(self.spark, self.root, committed_only=True)
 
+    def create_tables(self, schemas: dict[str, StructType]) -> int:
+        """Make typed, empty tables as one new version, and return its number.
+
+        From then on every write to one of them must match its columns, their order and types.
+        """
+        version = self.begin()
+        for name, schema in schemas.items():
+            self.spark.createDataFrame([], schema).write.parquet(f"{version.path}/{name}")
+            self._created[name] = column_types(schema)
+        version.mark(CREATED)
+        return version.commit()
+
+    def created_types(self, name: str) -> list[tuple[str, str]] | None:
+        """Columns and types with which ``name`` was last created; None for an untyped table."""
+        if name not in self._created:
+            self._created[name] = None
+            for number in reversed(self.committed_versions()):
+                fs, marker = _hadoop_path(self.spark, f"{self._dir(number)}/{CREATED}")
+                if fs.exists(marker) and self.version_has(name, number):
+                    self._created[name] = column_types(self.read(name, number).schema)
+                    break
+        return self._created[name]
+
+    def open_tables(self) -> list[str]:
+        """Open every table of the current version to SQL, as a session view of its own name.
+
+        A view keeps reading the version it was opened on.  Views of the same names are replaced.
+        """
+        version = self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"no committed tables in {self.root}")
+        fs, folder = _hadoop_path(self.spark, self._dir(version))
+        names = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
+        for name in names:
+            self.read(name, version).createOrReplaceTempView(name)
+        return names
+
+    def query(self, question: str, **values) -> DataFrame:
+        """Answer an SQL question on the current tables; ``:name`` in it stands for a value."""
+        self.open_tables()
+        return self.spark.sql(question, args=values or None)
+
     def begin(self, number: int | None = None) -> "StoreVersion":
         """Start writing a new, invisible version (the next number unless given).
 
@@ -126,20 +183,29 @@ class StoreVersion:
         self.store = store
         self.number = number
         self.path = store._dir(number)
-        self.written: list[str] = []
+        self.row_counts: dict[str, int] = {}
 
-    def write(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        self.written.append(name)
+    def write(self, name: str, df: DataFrame) -> int:
+        """Write one table and return its number of rows, counted while they are written.
 
-    def copy_unchanged(self, name: str, previous: int) -> None:
-        """Carry a table of an earlier version into this one."""
-        self.write(name, self.store.read(name, previous))
+        Raises :class:`SchemaMismatch` before writing when ``name`` was created with other types.
+        """
+        created = self.store.created_types(name)
+        if created is not None and column_types(df.schema) != created:
+            raise SchemaMismatch(f"{name} has columns {created}, not {column_types(df.schema)}")
+        written = Observation()
+        df.observe(written, F.count(F.lit(1)).alias("rows")) \
+            .write.mode("overwrite").parquet(f"{self.path}/{name}")
+        self.row_counts[name] = written.get["rows"]
+        return self.row_counts[name]
 
     def read(self, name: str) -> DataFrame:
         return self.store.spark.read.parquet(f"{self.path}/{name}")
 
+    def mark(self, marker: str) -> None:
+        fs, path = _hadoop_path(self.store.spark, f"{self.path}/{marker}")
+        fs.create(path, False).close()
+
     def commit(self) -> int:
-        fs, marker = _hadoop_path(self.store.spark, f"{self.path}/{MARKER}")
-        fs.create(marker, False).close()
+        self.mark(MARKER)
         return self.number

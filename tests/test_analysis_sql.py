@@ -24,6 +24,13 @@ CASES = [
     ("cohort_retention", analysis.cohort_retention, analysis_sql.COHORT_RETENTION_SQL),
     ("product_recommendations", analysis.product_recommendations,
      analysis_sql.PRODUCT_RECOMMENDATIONS_SQL),
+    ("repeat_purchase_gap", analysis.repeat_purchase_gap, analysis_sql.REPEAT_PURCHASE_GAP_SQL),
+    ("sales_by_loyalty_at_purchase", analysis.sales_by_loyalty_at_purchase,
+     analysis_sql.SALES_BY_LOYALTY_AT_PURCHASE_SQL),
+    ("regional_sales_rollup", warehouse.regional_sales_rollup,
+     warehouse_sql.REGIONAL_SALES_ROLLUP_SQL),
+    ("warehouse_column_profile", warehouse.warehouse_column_profile,
+     warehouse_sql.WAREHOUSE_COLUMN_PROFILE_SQL),
     ("model_features", mining.model_features, mining_sql.MODEL_FEATURES_SQL),
     ("order_baskets", mining.order_baskets, mining_sql.ORDER_BASKETS_SQL),
     ("frequent_itemsets", mining.frequent_itemsets, mining_sql.FREQUENT_ITEMSETS_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beanstack.plans import warehouse
 from beanstack.plans.star import Star
 from beanstack.schemas import DIM_CUSTOMER, REPLICA_ORDER, WAREHOUSE_TABLES
-from beanstack.sources.store import WarehouseStore
+from beanstack.sources.store import SchemaMismatch, WarehouseStore
 from tests.compare import assert_rows_equal, rows_of
 
 
@@ -34,7 +34,7 @@ def test_unfinished_version_stays_invisible(spark, loaded):
     store, _ = loaded
     current = store.current_version()
     version = store.begin()
-    version.write("fact_sales", spark.createDataFrame([(1,)], "sale_id long"))
+    version.write("fact_sales", store.read("fact_sales").limit(1))
     assert store.current_version() == current
     assert store.read("fact_sales").count() > 1
 
@@ -95,3 +95,40 @@ def test_customer_merge_keeps_keys_and_is_idempotent(spark, small_dir):
     empty = spark.createDataFrame([], DIM_CUSTOMER)
     from_empty = merge_dim_customer(empty, star.clean_customers)
     assert_rows_equal(rows_of(from_empty.collect()), rows_of(star.dim_customer.collect()))
+
+
+def test_created_tables_are_typed_and_refuse_other_rows(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path / "typed"))
+    store.create_tables({"dim_customer": DIM_CUSTOMER})
+    assert store.read("dim_customer").count() == 0
+    row = {f.name: "x" for f in DIM_CUSTOMER} | {"customer_sk": 1}
+    fitting = spark.createDataFrame([row], DIM_CUSTOMER)
+    for store in (store, WarehouseStore(spark, store.root)):
+        version = store.begin()
+        assert version.write("dim_customer", fitting) == 1
+        number = version.commit()
+        for wrong in (fitting.withColumn("customer_sk", F.col("customer_sk").cast("long")),
+                      fitting.withColumnRenamed("city", "town"), fitting.drop("city"),
+                      fitting.select(*reversed(fitting.columns)), fitting.withColumn("more", F.lit(1))):
+            with pytest.raises(SchemaMismatch):
+                store.begin().write("dim_customer", wrong)
+        assert store.current_version() == number
+        assert_rows_equal(rows_of(store.read("dim_customer").collect()), rows_of(fitting.collect()))
+
+
+def test_stored_tables_answer_sql(spark, loaded):
+    store, first = loaded
+    got = store.query("SELECT count(*) AS n FROM fact_sales JOIN dim_date USING (date_id) WHERE year >= :first",
+                      first=2000)
+    assert got.first().n == first.row_counts["fact_sales"]
+
+
+def test_a_view_keeps_the_version_it_was_opened_on(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path / "views"))
+    for n in (3, 5):
+        version = store.begin()
+        version.write("small", spark.range(n))
+        version.commit()
+        if n == 3:
+            before = store.query("SELECT count(*) AS n FROM small")
+    assert (before.first().n, store.query("SELECT count(*) AS n FROM small").first().n) == (3, 5)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beanstack.operators import customer_history, purchases, summaries
+from beanstack.operators import customer_history, forecasts, purchases, summaries
 from beanstack.operators import customers as cu
 from beanstack.plans.star import Star
 from beanstack.sources.raw import read_table
@@ -70,3 +70,15 @@ def sales_by_loyalty_at_purchase(spark: SparkSession, raw_dir: str) -> DataFrame
     updates = customer_history.clean_updates(read_table(spark, raw_dir, "customer_updates"))
     return purchases.sales_by_loyalty_at_purchase(Star.from_dir(spark, raw_dir).clean_lines,
                                                   customer_history.customer_history(updates))
+
+
+def repurchase_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chance that each customer orders again within 90 days, now and 90 days ago."""
+    return forecasts.repurchase_scores(Star.from_dir(spark, raw_dir).clean_lines)
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Packs of each coffee type and roast over the past year and next three months, as expected."""
+    star = Star.from_dir(spark, raw_dir)
+    products = star.dim_product
+    return forecasts.demand_forecast(star.clean_lines, products, star.sizes.get("dim_product"))

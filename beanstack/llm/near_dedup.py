@@ -12,10 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beanstack.llm.components import components
+from beanstack.llm.membership import possible_members
 from beanstack.llm.scratch import saved
 from beanstack.llm.text import mix, shingles, text_slices
 
@@ -159,12 +160,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks = blocks.union(blocks.select("component", "component")).distinct()
     members = saved(own.select("id", "n_shingles", "odd").join(blocks, F.col("id") == F.col("node")).drop("node"),
                     "members")
+    compared_ids = members.select("id")
     tiles = members.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
     members = members.join(tiles, "component").withColumn("tile", tile).withColumn(
         "other", F.explode(F.expr("if(tiles = 1, array(0), array_remove(sequence(0, tiles - 1), tile))")))
-    links = docs.join(members, "id").groupBy(
+    # Most documents are in no block; their texts stay where they are.
+    compared = possible_members(docs, "id", compared_ids, "maybe")
+    links = compared.where("maybe").drop("maybe").join(members, "id").groupBy(
         "component", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"),
     ).applyInPandas(_linker(words, percent, BANDS * width), "a long, b long")
 
@@ -184,11 +188,15 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
     Rows without an id or without words are kept.
     """
     found = saved(near_duplicates(docs, id_column, text_column, words, percent), "groups").where("doc_id is not null")
-    counted = found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("kept").alias("kept"))
-    twice = counted.where("n > 1 and kept").select(F.col("doc_id").alias(id_column))
-    out = counted.where("n > 1 or not kept").select(F.col("doc_id").alias(id_column))
-    return docs.join(out, id_column, "left_anti").select(docs.columns).unionByName(
-        docs.join(twice, id_column, "left_semi").dropDuplicates([id_column]).select(docs.columns))
+    ids = docs.schema[id_column].dataType
+    special = found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("kept").alias("__kept")).where(
+        "n > 1 or not __kept").select(F.col("doc_id").cast(ids).alias(id_column), "__kept")
+    # Only documents that may go, or share their id, are shuffled.
+    marked = possible_members(docs, id_column, special.select(id_column), "__maybe")
+    copies = Window.partitionBy(id_column).orderBy(text_column)
+    checked = marked.where("__maybe").join(special, id_column, "left").withColumn("__nth", F.row_number().over(copies)).where(
+        "__kept is null or (__kept and __nth = 1)")
+    return marked.where("not __maybe").select(docs.columns).unionByName(checked.select(docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

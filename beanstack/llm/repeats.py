@@ -32,7 +32,11 @@ RANGE_BYTES = 16_000_000
 ROWS = 2000
 BLOCK_BYTES = 250_000
 
-_PACKET = "range int, doc binary, docs binary, at binary, rank binary, n binary, text binary"
+#: Places whose strings are looked at together.
+PLACES = 50_000
+
+_PACKET = "range int, doc binary, docs binary, at binary, rank binary"
+_TEXT_PACKET = "range int, doc binary, local binary, at binary, copies binary, rank binary, n binary, text binary"
 
 
 def _ranks(data: np.ndarray) -> np.ndarray:
@@ -68,27 +72,54 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(k, ROWS) for k in range(0, batch.num_rows, ROWS))
 
 
-def _packets(ids, doc, at, rank, number, texts, ranges: int) -> pa.RecordBatch:
+def _halves(at: np.ndarray) -> bytes:
+    """Places with their upper halves apart; these are mostly zero and compress well."""
+    return at.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    names = [f.split()[0] for f in schema.split(", ")]
+    types = [pa.int32()] + [pa.binary()] * (len(names) - 1)
+    return pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate(types)], names)
+
+
+def _packets(ids, doc, at, rank, number, ranges: int) -> pa.RecordBatch:
     """One row per rank range with the samples that fall into it.
 
     Samples come by document, so each document is named once with the number of its samples.
-    The upper halves of the places are mostly zero and stand apart, where they compress well.
-    Without texts, half of each rank is enough: a chance match only makes one more candidate.
+    Half of each rank is enough: a chance match only makes one more candidate.
     """
     place = (rank % np.uint64(ranges)).astype(np.int64)
     order = np.argsort(place, kind="stable")
     used, first = np.unique(place[order], return_index=True)
     rows = []
     for k, own in zip(used, np.split(order, first[1:])):
-        text = b"".join([texts[j] for j in own]) if texts else b""
         new = np.flatnonzero(np.append(True, np.diff(doc[own]) != 0))
-        halves = at[own].astype("<u4").view("<u2").reshape(-1, 2).T
         rows.append((int(k), ids[doc[own][new]].tobytes(), np.diff(np.append(new, len(own))).astype(np.uint32).tobytes(),
-                     halves.tobytes(), (rank[own] if texts else (rank[own] >> np.uint64(32)).astype(np.uint32)).tobytes(),
-                     number[own].astype(np.uint8).tobytes() if texts else b"", text))
-    names = [f.split()[0] for f in _PACKET.split(", ")]
-    types = [pa.int32()] + [pa.binary()] * 6
-    return pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in enumerate(types)], names)
+                     _halves(at[own]), (rank[own] >> np.uint64(32)).astype(np.uint32).tobytes()))
+    return _batch(rows, _PACKET)
+
+
+def _text_packets(ids, doc, at, rank, number, texts: list[bytes], ranges: int) -> pa.RecordBatch:
+    """One row per rank range with the texts behind its samples, each text once.
+
+    A passage that thousands of documents hold thus brings its text once per batch, and a few
+    bytes for every document.
+    """
+    index: dict[bytes, int] = {}
+    kind = np.array([index.setdefault(t, len(index)) for t in texts])
+    distinct, first = list(index), np.unique(kind, return_index=True)[1]
+    place = (rank % np.uint64(ranges)).astype(np.int64)
+    order = np.lexsort((kind, place))
+    used, starts = np.unique(place[order], return_index=True)
+    rows = []
+    for k, own in zip(used, np.split(order, starts[1:])):
+        kinds, begin = np.unique(kind[own], return_index=True)
+        who, local = np.unique(doc[own], return_inverse=True)
+        rows.append((int(k), ids[who].tobytes(), local.astype("<u2").tobytes(), _halves(at[own]),
+                     np.diff(np.append(begin, len(own))).astype("<u4").tobytes(), rank[first[kinds]].tobytes(),
+                     number[first[kinds]].astype(np.uint8).tobytes(), b"".join(distinct[j] for j in kinds)))
+    return _batch(rows, _TEXT_PACKET)
 
 
 def _sampler(ranges: int):
@@ -98,7 +129,7 @@ def _sampler(ranges: int):
             parts = [(first + doc, *rest) for first, _, data, offsets in text_slices(batch["text"], BLOCK_BYTES)
                      for doc, *rest in [_samples(data, offsets)]]
             if parts:
-                yield _packets(ids, *(np.concatenate(c) for c in zip(*parts)), None, ranges)
+                yield _packets(ids, *(np.concatenate(c) for c in zip(*parts)), ranges)
 
     return sample
 
@@ -107,16 +138,15 @@ def _joined(table: pa.Table, column: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
 
-def _places(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Document and place of every sample in the packets."""
-    doc = np.repeat(_joined(table, "doc", "i8"), _joined(table, "docs", "u4"))
+def _places(table: pa.Table) -> np.ndarray:
     halves = [np.frombuffer(p, "<u2").reshape(2, -1).T for p in table["at"].to_pylist()]
-    return doc, np.ascontiguousarray(np.concatenate(halves)).view("<u4")[:, 0].astype(np.int64)
+    return np.ascontiguousarray(np.concatenate(halves)).view("<u4")[:, 0].astype(np.int64)
 
 
 def _shared(table: pa.Table) -> pa.Table:
     """Samples whose rank occurs in at least two documents."""
-    (doc, at), rank = _places(table), _joined(table, "rank", "u4")
+    doc = np.repeat(_joined(table, "doc", "i8"), _joined(table, "docs", "u4"))
+    at, rank = _places(table), _joined(table, "rank", "u4")
     order = np.argsort(rank, kind="stable")
     starts = np.flatnonzero(np.append(True, rank[order][1:] != rank[order][:-1]))
     low, high = np.minimum.reduceat(doc[order], starts), np.maximum.reduceat(doc[order], starts)
@@ -146,16 +176,30 @@ def _doubler(ranges: int):
                 texts += [raw[a:b] for a, b in zip(begin.tolist(), (begin + number + LENGTH - 1).tolist())]
                 parts.append((first + doc, at, rank, number))
             if texts:
-                yield _packets(ids, *(np.concatenate(c) for c in zip(*parts)), texts, ranges)
+                yield _text_packets(ids, *(np.concatenate(c) for c in zip(*parts)), texts, ranges)
 
     return double
 
 
+def _spread(counts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The numbers ``firsts[k], firsts[k] + 1, ...``, as many as ``counts[k]``, for every k."""
+    return np.arange(counts.sum()) + np.repeat(firsts - (np.cumsum(counts) - counts), counts)
+
+
 def _repeated(table: pa.Table) -> pa.Table:
-    """For each shared sample, which of its 50-byte strings also start in an earlier document."""
-    (doc, at), rank, data = _places(table), _joined(table, "rank", "u8"), _joined(table, "text", "u1")
+    """For each shared sample, which of its 50-byte strings also start in an earlier document.
+
+    Strings are compared once per text of a packet, with the first document that holds it; its
+    other documents only look up the result.
+    """
+    ids, at, copies = _joined(table, "doc", "i8"), _places(table), _joined(table, "copies", "u4").astype(np.int64)
+    local = [np.frombuffer(b, "<u2") for b in table["local"].to_pylist()]
+    known = np.array([len(b) // 8 for b in table["doc"].to_pylist()])
+    doc = ids[np.concatenate(local) + np.repeat(np.cumsum(known) - known, [len(x) for x in local])]
+    rank, data = _joined(table, "rank", "u8"), _joined(table, "text", "u1")
     number = _joined(table, "n", "u1").astype(np.int64)
-    size = number + LENGTH - 1
+    member, size = np.cumsum(copies) - copies, number + LENGTH - 1
+    holder = np.minimum.reduceat(doc, member)
     order = np.argsort(rank, kind="stable")
     # A block holds whole groups of equal samples; only a single group makes it longer.
     new = np.flatnonzero(np.append(True, np.diff(rank[order]) != 0))
@@ -164,22 +208,22 @@ def _repeated(table: pa.Table) -> pa.Table:
     begin, found = np.cumsum(size) - size, []
     for block in np.split(order, cuts):
         run = np.repeat(np.arange(len(block)), number[block])
-        nth = np.arange(len(run)) - np.repeat(np.cumsum(number[block]) - number[block], number[block])
-        length = size[block]
-        own = np.cumsum(length) - length
-        text = data[np.arange(length.sum()) + np.repeat(begin[block] - own, length)]
+        nth = _spread(number[block], np.zeros(len(block), np.int64))
+        text = data[_spread(size[block], begin[block])]
         half = _ranks(text)
-        start = own[run] + nth
+        start = (np.cumsum(size[block]) - size[block])[run] + nth
         whole = mix(half[start] * np.uint64(3) + half[start + HALF])
-        sample, owner = rank[block][run], doc[block][run]
+        sample = rank[block][run]
         by = np.lexsort((sample, whole))
         fresh = np.append(True, (np.diff(whole[by]) != 0) | (np.diff(sample[by]) != 0))
-        groups = np.flatnonzero(fresh)
-        earliest = np.minimum.reduceat(owner[by], groups)[np.cumsum(fresh) - 1]
-        late = by[earliest < owner[by]]
-        bits = np.bincount(run[late], weights=(1 << nth[late]).astype(np.float64), minlength=len(block)).astype(np.int64)
-        some = np.flatnonzero(bits)
-        found.append(pa.table({"doc": doc[block][some], "at": at[block][some].astype(np.int32), "bits": bits[some]}))
+        earliest = np.full((len(block), RUN), np.iinfo(np.int64).max)
+        earliest[run[by], nth[by]] = np.minimum.reduceat(holder[block][run[by]], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
+        members, texts = _spread(copies[block], member[block]), np.repeat(np.arange(len(block)), copies[block])
+        for k in range(0, len(members), PLACES):
+            own = members[k:k + PLACES]
+            bits = ((earliest[texts[k:k + PLACES]] < doc[own, None]) << np.arange(RUN)).sum(axis=1)
+            some = bits > 0
+            found.append(pa.table({"doc": doc[own][some], "at": at[own][some].astype(np.int32), "bits": bits[some]}))
     return pa.concat_tables(found)
 
 
@@ -238,7 +282,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = known.mapInArrow(_sampler(ranges), _PACKET).groupBy("range").applyInArrow(_shared, "doc long, at int")
     shared = shared.groupBy("doc").agg(F.collect_list("at").alias("at"))
     # Both joins take all texts by id, so Spark shuffles the texts once and reuses them.
-    found = packed.join(shared, F.col("id") == F.col("doc"), "left").drop("doc").mapInArrow(_doubler(ranges), _PACKET)
+    found = packed.join(shared, F.col("id") == F.col("doc"), "left").drop("doc").mapInArrow(_doubler(ranges), _TEXT_PACKET)
     found = found.groupBy("range").applyInArrow(_repeated, "doc long, at int, bits long")
     found = found.groupBy("doc").agg(F.collect_list(F.struct("at", "bits")).alias("found"))
     return packed.join(found, F.col("id") == F.col("doc"), "left").drop("doc").mapInArrow(

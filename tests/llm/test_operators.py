@@ -253,3 +253,20 @@ def test_empty_tables(spark):
     assert toxicity.scored(none, model).count() == 0
     assert embedding_dedup.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert url_filter.judged_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_a_passage_in_most_documents_stays_in_the_first_only(spark):
+    """Made-up texts: each holds one of two nearly equal notices, alone or between its own words."""
+    rng = random.Random(9)
+    words = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    notice = words(400)
+    texts = [words(rng.choice([0, 30, 90])) + (notice if k % 3 else notice.replace("a", "A", 3)) + words(k % 80)
+             for k in range(500)] + [words(80)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        strings = [text[k:k + 50] for k in range(len(text) - 49)]
+        gone = {b for k, s in enumerate(strings) if s in seen for b in range(k, k + 50)}
+        seen.update(strings)
+        want[i] = "".join(c for b, c in enumerate(text) if b not in gone)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: bytes(r.kept).decode() for r in repeats.without_repeats(table).collect()} == want

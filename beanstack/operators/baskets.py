@@ -8,10 +8,10 @@ Plan, designed so no order, type or country ever lands whole in one task:
    bounded by the size of the catalogue's type list, not by the order size.
 2. Identical baskets are counted once with a weight (``groupBy(items)``); there
    are few distinct baskets however many orders there are.
-3. Items below the support threshold are pruned (no frequent itemset contains
-   one), then every non-empty subset of each distinct weighted basket is
-   counted: exact itemset counts for any itemset length.  Baskets that are
-   still too large for subset enumeration go to MLlib's FP-Growth instead.
+3. Frequent sets grow by one item per level, for all groups at once: each basket
+   extends the frequent sets it holds by its later frequent items, the extended
+   sets are counted, and only the frequent ones reach the next level.  The work
+   follows the number of frequent sets in the baskets, not their width.
 4. Rules split each frequent itemset every possible way and look the sides'
    counts up in the (small) itemset table; lift comes from integer counts so
    mirrored rules tie exactly.
@@ -23,14 +23,14 @@ are mined per country in one job.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from beanstack.functions.codes import BASKET_TYPES
 from beanstack.operators.joins import maybe_broadcast
+from beanstack.session import shared_dir
 
-# Largest pruned basket whose subsets are enumerated (2^16 subsets per basket).
-MAX_ENUMERATED_ITEMS = 16
 _G = "__group"
 
 
@@ -92,47 +92,6 @@ def _at_least(count: Column, share: float | Decimal, total: Column) -> Column:
             >= total.cast("decimal(38,0)") * F.lit(numerator).cast("decimal(38,0)"))
 
 
-def multi_item_counts(baskets: DataFrame, group: tuple[str, ...] = (),
-                      min_items: int = 2) -> DataFrame:
-    """Per group: number of baskets with at least ``min_items`` items."""
-    df, keys = _with_group(baskets, group)
-    return (df.where(F.size("items") >= min_items)
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
-
-
-def _subset_counts(weighted: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact count of every non-empty subset of the weighted baskets."""
-    size = F.size("items")
-    masks = weighted.select(
-        *keys, "items", "weight",
-        F.explode(F.sequence(F.lit(1), _all_bits(size))).alias("mask"))
-    subsets = masks.select(
-        *keys, "weight",
-        F.filter("items", lambda x, i: _bit_set(F.col("mask"), i))
-        .alias("items"))
-    return subsets.groupBy(*keys, "items").agg(F.sum("weight").alias("basket_count"))
-
-
-def _fpgrowth_counts(multi: DataFrame, keys: list[str], min_share: float) -> DataFrame:
-    """Itemset counts from FP-Growth, one run per group, for baskets too big to enumerate."""
-    from pyspark.ml.fpm import FPGrowth
-
-    groups = [r.asDict() for r in multi.select(*keys).distinct().collect()]
-    out = None
-    for g in groups:
-        cond = F.lit(True)
-        for k, v in g.items():
-            cond = cond & F.col(k).eqNullSafe(F.lit(v))
-        part = multi.where(cond).select("items")
-        model = FPGrowth(itemsCol="items", minSupport=max(min_share - 1e-9, 0.0),
-                         minConfidence=1.0).fit(part)
-        counts = model.freqItemsets.select(
-            *[F.lit(v).alias(k) for k, v in g.items()],
-            F.array_sort("items").alias("items"), F.col("freq").alias("basket_count"))
-        out = counts if out is None else out.unionByName(counts)
-    return out
-
-
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.08, min_baskets: int = 5,
                       group: tuple[str, ...] = ()) -> DataFrame:
     """Item sets in at least ``min_support`` of the multi-item baskets of their group.
@@ -140,32 +99,33 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.08, min_baskets
     Groups with fewer than ``min_baskets`` multi-item baskets give no itemsets.
     Returns ``(*group, items, basket_count, support, n)``.
     """
+    shared_dir(baskets.sparkSession)
     df, keys = _with_group(baskets, group)
     multi = df.where(F.size("items") >= 2).select(*keys, "items")
-    totals = (multi.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= min_baskets))
-    totals = maybe_broadcast(totals)
-    # Prune items that cannot be part of any frequent itemset.
-    n_of = totals.select(_G, "n")
-    item_counts = (multi.select(*keys, F.explode("items").alias("item"))
-                   .groupBy(_G, "item").agg(F.count(F.lit(1)).alias("c"))
-                   .join(n_of, _G)
-                   .where(_at_least(F.col("c"), min_support, F.col("n")))
-                   .groupBy(_G).agg(F.collect_set("item").alias("frequent")))
-    pruned = (multi.join(maybe_broadcast(item_counts), _G)
-              .select(*keys, F.array_intersect("items", "frequent").alias("items"))
-              .where(F.size("items") >= 1))
-    weighted = pruned.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("weight"))
-    largest = weighted.agg(F.max(F.size("items"))).first()[0] or 0
-    if largest <= MAX_ENUMERATED_ITEMS:
-        counts = _subset_counts(weighted, keys)
-    else:
-        counts = _fpgrowth_counts(multi.join(totals.select(_G), _G), keys, min_support)
-    frequent = (counts.join(n_of, _G)
-                .where(_at_least(F.col("basket_count"), min_support, F.col("n")))
-                .select(*keys, "items", F.col("basket_count").cast("long"),
-                        (F.col("basket_count") / F.col("n")).alias("support"), "n"))
-    return _drop_group(frequent, group)
+    # Equal baskets are one row with a weight; "held" is the set that grows, "later" what may join it.
+    held = multi.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("weight")).select(
+        *keys, F.array().cast("array<string>").alias("held"), F.array_sort("items").alias("later"), "weight").checkpoint()
+    totals = (held.groupBy(*keys).agg(F.sum("weight").alias("n"))
+              .where(F.col("n") >= min_baskets).select(_G, "n").checkpoint())
+    levels = []
+    while not levels or not held.isEmpty():
+        grown = held.select(*keys, "held", "later", "weight", F.posexplode("later").alias("at", "item")).select(
+            *keys, F.array_append("held", F.col("item")).alias("items"), "weight",
+            F.slice("later", F.col("at") + 2, F.size("later")).alias("later"))
+        frequent = (grown.groupBy(*keys, "items").agg(F.sum("weight").alias("basket_count"))
+                    .join(totals, _G).where(_at_least(F.col("basket_count"), min_support, F.col("n"))).checkpoint())
+        levels.append(frequent)
+        known = frequent.select(_G, "items")
+        if len(levels) == 1:
+            # An item that is not frequent by itself is in no frequent set.
+            single = known.groupBy(_G).agg(F.array_agg(F.col("items")[0]).alias("frequent"))
+            grown = grown.join(single, _G).withColumn("later", F.array_intersect("later", "frequent")).drop("frequent")
+        held = grown.where(F.size("later") > 0).join(known, [_G, "items"], "left_semi").groupBy(
+            *keys, F.col("items").alias("held"), "later").agg(F.sum("weight").alias("weight")).checkpoint()
+    found = reduce(DataFrame.unionByName, levels)
+    return _drop_group(found.select(
+        *keys, "items", F.col("basket_count").cast("long"),
+        (F.col("basket_count") / F.col("n")).alias("support"), "n"), group)
 
 
 def association_rules(itemsets: DataFrame, min_lift: float = 0.9,

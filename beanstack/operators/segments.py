@@ -6,16 +6,16 @@ k of the elbow -- are submitted together as concurrent Spark jobs over one
 cached point set.
 
 The silhouette is exact with Euclidean distance, which is inherently quadratic
-in the number of customers.  It is computed in tiles: points are hashed into B
-tiles, every (query tile, reference tile) pair meets in one task, and the task
-returns, per query point, the distance sum and count for each reference cluster
--- never the pairs themselves.  A task holds at most two tiles
-(``tile_rows`` points each), so memory per task is bounded however many
-customers there are, and the work spreads over B^2 tasks.
+in the number of different points.  Customers at the same point count as one
+with a weight.  Points are packed into tiles, one row each; every pair of tiles
+meets once, in a task that returns the distance sums of both sides per cluster
+-- never the pairs of points.  A task holds two tiles at a time, so its memory
+is bounded however many customers there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -26,6 +26,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
+from beanstack.session import shared_dir
+
 Z_COLUMNS = ("z_spent", "z_orders", "z_avg_order", "z_loyalty")
 
 
@@ -89,15 +91,6 @@ def kmeans_segments(standardized: DataFrame, k: int = 3, runs: int = 10, seed: i
     return assign_segments(model, points), cost
 
 
-def elbow_curve(standardized: DataFrame, ks=range(2, 7), runs: int = 10, seed: int = 42,
-                max_iter: int = 300) -> list[tuple[int, float]]:
-    """Within-cluster sum of squares of the best of ``runs`` fits for each k."""
-    points = assemble_points(standardized).persist(StorageLevel.MEMORY_AND_DISK)
-    best = best_kmeans_per_k(points, list(ks), runs, seed, max_iter)
-    points.unpersist()
-    return [(k, best[k][1]) for k in ks]
-
-
 def segment_summary(assigned: DataFrame, features: DataFrame, spent: float = 100.0,
                     orders: float = 2.0) -> DataFrame:
     """Size, mean spend, mean lines and business label per cluster.
@@ -118,67 +111,63 @@ def segment_summary(assigned: DataFrame, features: DataFrame, spent: float = 100
         .when(F.col("avg_orders") > orders, "Frequent").otherwise("Casual").alias("label"))
 
 
-def _tile_sums(tile_rows: int):
-    def run(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or r.empty:
-            return pd.DataFrame({"customer_id": [], "cluster": [], "other": [],
-                                 "dist_sum": [], "cnt": []})
-        qx = np.stack(q["x"].to_numpy())
-        rx = np.stack(r["r_x"].to_numpy())
-        rc = r["r_cluster"].to_numpy()
-        labels = np.unique(rc)
-        onehot = (rc[:, None] == labels[None, :]).astype(np.float64)
-        sums = np.empty((len(qx), len(labels)))
-        step = max(1, (1 << 22) // max(1, len(rx) * qx.shape[1]))
-        for lo in range(0, len(qx), step):
-            diff = qx[lo:lo + step, None, :] - rx[None, :, :]
-            dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-            sums[lo:lo + step] = dist @ onehot
-        counts = onehot.sum(axis=0).astype(np.int64)
-        m = len(labels)
-        return pd.DataFrame({
-            "customer_id": np.repeat(q["customer_id"].to_numpy(), m),
-            "cluster": np.repeat(q["cluster"].to_numpy(), m).astype(np.int32),
-            "other": np.tile(labels, len(qx)).astype(np.int32),
-            "dist_sum": sums.reshape(-1),
-            "cnt": np.tile(counts, len(qx)),
-        })
-    return run
-
-
-def customer_silhouette(assigned: DataFrame, tile_rows: int = 2048) -> DataFrame:
-    """Exact Euclidean silhouette of every point: ``(customer_id, cluster, silhouette)``.
-
-    ``a`` is the mean distance to the other members of the point's cluster, ``b``
+def _pair_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Weighted distance sums from each point of a tile to the clusters of the other tile."""
+    for frame in frames:
+        for r in frame.itertuples():
+            one, other = r.x.reshape(len(r.point), -1), r.x_2.reshape(len(r.point_2), -1)
+            clusters, column = np.unique(r.cluster_2, return_inverse=True)
+            own, own_column = np.unique(r.cluster, return_inverse=True)
+            members = np.zeros((len(other), len(clusters)))
+            members[np.arange(len(other)), column] = r.weight_2
+            sums, back = np.empty((len(one), len(clusters))), np.zeros((len(other), len(own)))
+            for lo in range(0, len(one), 256):
+                distance = np.sqrt(sum((one[lo:lo + 256, None, d] - other[None, :, d]) ** 2 for d in range(one.shape[1])))
+                sums[lo:lo + 256] = distance @ members
+                weighted = np.zeros((distance.shape[0], len(own)))
+                weighted[np.arange(distance.shape[0]), own_column[lo:lo + 256]] = r.weight[lo:lo + 256]
+                back += distance.T @ weighted
+            found = [(r.point, clusters, sums)] + ([(r.point_2, own, back)] if r.tile != r.tile_2 else [])
+            for points, labels, total in found:
+                yield pd.DataFrame({"point": np.repeat(points, len(labels)), "other": np.tile(labels, len(points)),
+                                    "distance": total.ravel()})
+
+
+def customer_silhouette(assigned: DataFrame, tile_rows: int = 4096) -> DataFrame:
+    """Exact Euclidean silhouette of every customer: ``(customer_id, cluster, silhouette)``.
+
+    ``a`` is the mean distance to the other members of the customer's cluster, ``b``
     the smallest mean distance to another cluster; the value is
     ``(b - a) / max(a, b)``, and 0 for a singleton cluster or when both are 0.
     """
-    pts = assigned.select("customer_id", "cluster",
-                          vector_to_array("features").alias("x"))
-    n = pts.count()
-    tiles = max(1, -(-n // tile_rows))
-    tile = F.pmod(F.xxhash64("customer_id"), F.lit(tiles)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-    query = pts.select(tile.alias("qt"), every.alias("rt"), "customer_id", "cluster", "x")
-    ref = pts.select(tile.alias("rt"), every.alias("qt"), F.col("cluster").alias("r_cluster"),
-                     F.col("x").alias("r_x"))
-    sums = (query.groupBy("qt", "rt").cogroup(ref.groupBy("qt", "rt"))
-            .applyInPandas(_tile_sums(tile_rows),
-                           "customer_id string, cluster int, other int, dist_sum double, cnt long"))
-    per_cluster = sums.groupBy("customer_id", "cluster", "other").agg(
-        F.sum("dist_sum").alias("dist_sum"), F.sum("cnt").alias("cnt"))
+    shared_dir(assigned.sparkSession)
+    customers = assigned.select("customer_id", "cluster", vector_to_array("features").alias("x"))
+    points = customers.groupBy("cluster", "x").agg(F.count(F.lit(1)).alias("weight")).withColumn(
+        "point", F.monotonically_increasing_id()).checkpoint()  # fixes the numbers
+    tiles = max(1, -(-points.count() // tile_rows))
+    parts = ("point", "cluster", "weight", "x")
+    packed = points.groupBy(F.pmod(F.xxhash64("point"), F.lit(tiles)).cast("int").alias("tile")).agg(
+        F.collect_list(F.struct(*parts)).alias("p")).select(
+        "tile", *[F.col(f"p.{c}").alias(c) for c in parts[:3]], F.flatten("p.x").alias("x"))
+    # Each tile meets itself and the next half of the circle of tiles, so each pair meets once.
+    steps = F.sequence(F.lit(0), F.when(F.col("tile") < tiles / 2, tiles // 2).otherwise((tiles - 1) // 2))
+    visits = packed.withColumn("tile_2", F.explode(F.transform(steps, lambda k: F.pmod(F.col("tile") + k, F.lit(tiles)))))
+    pairs = visits.join(packed.toDF(*[f"{c}_2" for c in packed.columns]), "tile_2")
+    sums = pairs.repartition(min(tiles * (tiles + 1) // 2, 10_000)).mapInPandas(
+        _pair_sums, "point long, other int, distance double")
+
+    sizes = points.groupBy(F.col("cluster").alias("other")).agg(F.sum("weight").alias("members"))
     own = F.col("other") == F.col("cluster")
-    per_point = per_cluster.groupBy("customer_id", "cluster").agg(
-        F.sum(F.when(own, F.col("dist_sum"))).alias("own_sum"),
-        F.sum(F.when(own, F.col("cnt"))).alias("own_cnt"),
-        F.min(F.when(~own, F.col("dist_sum") / F.col("cnt"))).alias("b"),
-    )
-    a = F.col("own_sum") / (F.col("own_cnt") - 1)
-    top = F.greatest(a, F.col("b"))
-    value = (F.when((F.col("own_cnt") <= 1) | F.col("b").isNull(), F.lit(0.0))
-             .when(top == 0, F.lit(0.0))
-             .otherwise((F.col("b") - a) / top))
-    return per_point.select("customer_id", "cluster", value.alias("silhouette"))
+    per_point = sums.groupBy("point", "other").agg(F.sum("distance").alias("distance")).join(sizes, "other").join(
+        points, "point").groupBy("cluster", "x").agg(
+        F.sum(F.when(own, F.try_divide("distance", F.col("members") - 1))).alias("a"),
+        F.max(F.when(own, F.col("members"))).alias("members"),
+        F.min(F.when(~own, F.col("distance") / F.col("members"))).alias("b"))
+    top = F.greatest("a", "b")
+    value = F.when((F.col("members") <= 1) | F.col("b").isNull() | (top == 0), F.lit(0.0)).otherwise(
+        (F.col("b") - F.col("a")) / top)
+    return customers.join(per_point.select("cluster", "x", value.alias("silhouette")), ["cluster", "x"]).select(
+        "customer_id", "cluster", "silhouette")
 
 
 def silhouette_score(silhouettes: DataFrame) -> DataFrame:

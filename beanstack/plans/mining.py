@@ -25,6 +25,7 @@ from beanstack.operators import models as mo
 from beanstack.operators import segments as sg
 from beanstack.plans.star import Star
 from beanstack.session import run_folder
+from beanstack.sources.store import WarehouseStore
 
 METRIC_SCHEMA = "technique string, metric_key string, metric_value string, detail string"
 
@@ -61,10 +62,15 @@ class MiningRun:
     def view(self) -> DataFrame:
         return self.star.persisted_view()
 
+    @property
+    def _lines(self) -> DataFrame:
+        """The view for aggregates: the persisted one if this run has it, else one without keys."""
+        return self.view if "view" in self.__dict__ else self.star.line_view
+
     # segmentation ------------------------------------------------------------
     @cached_property
     def customer_features(self) -> DataFrame:
-        return cu.customer_features(self.star.line_view).persist(StorageLevel.MEMORY_AND_DISK)
+        return cu.customer_features(self._lines).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def standardized(self) -> DataFrame:
@@ -114,7 +120,7 @@ class MiningRun:
     # baskets -----------------------------------------------------------------
     @cached_property
     def baskets(self) -> DataFrame:
-        return bk.order_baskets(self.star.line_view).persist(StorageLevel.MEMORY_AND_DISK)
+        return bk.order_baskets(self._lines).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def itemsets(self) -> DataFrame:
@@ -237,7 +243,8 @@ class MiningRun:
     # report ----------------------------------------------------------------------
     @cached_property
     def report(self) -> dict:
-        """The nested report, built from bounded summaries only."""
+        """The nested report, built from bounded summaries only; all branches read one view."""
+        self.view
         elbow = self.elbow  # fits every k once; the chosen k reuses its model
         seg = [r.asDict() for r in self.segment_summary.orderBy("cluster").collect()]
         counts = self.basket_counts.first()
@@ -349,13 +356,18 @@ class MiningRun:
                     value.unpersist()
 
     def publish(self, out_dir: str) -> dict[str, str]:
-        """Write the nested report as one JSON document and replace the results table."""
-        report_path = f"{out_dir}/mining_results_json"
-        table_path = f"{out_dir}/mining_results"
+        """Write the nested report as one JSON document and replace the results table.
+
+        Both belong to one version of the store at ``out_dir``; the former results stay readable
+        until the new ones are complete.
+        """
+        version = WarehouseStore(self.spark, out_dir).begin()
+        report_path = f"{version.path}/_mining_results_json"
         self.spark.createDataFrame([(json.dumps(self.report, indent=2),)], "value string") \
             .coalesce(1).write.mode("overwrite").text(report_path)
-        self.metric_rows().write.mode("overwrite").parquet(table_path)
-        return {"report": report_path, "table": table_path}
+        version.write("mining_results", self.metric_rows())
+        version.commit()
+        return {"report": report_path, "table": f"{version.path}/mining_results"}
 
 
 # Results over a raw folder -------------------------------------------------------

@@ -135,6 +135,7 @@ class WarehouseStore:
             raise FileNotFoundError(f"no committed tables in {self.root}")
         fs, folder = _hadoop_path(self.spark, self._dir(version))
         names = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
+        names = [n for n in names if not n.startswith("_")]
         for name in names:
             self.read(name, version).createOrReplaceTempView(name)
         return names

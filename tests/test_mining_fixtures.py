@@ -86,15 +86,21 @@ def test_rules_equal_brute_force(spark):
         assert math.isclose(got[k], v, rel_tol=1e-12)
 
 
-def test_enumeration_and_fp_growth_agree(spark, monkeypatch):
-    rows = [(f"O{i}", items) for i, items in enumerate(
-        [["A", "B"], ["A", "B", "C"], ["B", "C"], ["A", "C"], ["A", "B", "C", "D"]] * 8)]
-    baskets = spark.createDataFrame(rows, "order_id string, items array<string>")
-    exact = {(tuple(r["items"]), r.basket_count) for r in bk.frequent_itemsets(baskets).collect()}
-    monkeypatch.setattr(bk, "MAX_ENUMERATED_ITEMS", 1)
-    fallback = {(tuple(r["items"]), r.basket_count)
-                for r in bk.frequent_itemsets(baskets).collect()}
-    assert exact == fallback
+def test_itemsets_of_narrow_and_wide_baskets_match_fp_growth(spark):
+    """Made-up baskets of two groups; one basket holds 40 items, far too many to list its subsets."""
+    from pyspark.ml.fpm import FPGrowth
+    rng = np.random.default_rng(4)
+    rows = [(g, sorted(rng.choice(list("ABCDEFGH"), rng.integers(1, 7), replace=False).tolist()))
+            for g in ("x", None) for _ in range(80)]
+    rows += [("x", [f"i{k:02}" for k in range(40)] + ["A", "B", "C"])] * 3
+    baskets = spark.createDataFrame(rows, "g string, items array<string>")
+    got = bk.frequent_itemsets(baskets, 0.1, group=("g",)).collect()
+    for group in ("x", None):
+        multi = baskets.where(F.col("g").eqNullSafe(F.lit(group)) & (F.size("items") > 1))
+        want = FPGrowth(itemsCol="items", minSupport=0.1, minConfidence=1.0).fit(multi).freqItemsets.collect()
+        assert {(tuple(r["items"]), r.basket_count) for r in got if r.g == group} == {
+            (tuple(sorted(r["items"])), r.freq) for r in want}
+        assert max(len(r["items"]) for r in want) > 2
 
 
 def test_returns_cancel_out_in_baskets(spark):
@@ -182,6 +188,43 @@ def test_silhouette_matches_brute_force_with_tiles(spark):
         assert math.isclose(got[f"p{i}"], want, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_silhouette_weighs_customers_at_one_point(spark):
+    values, clusters = [[0.0], [0.0], [0.0], [1.0], [5.0], [5.0], [9.0]], [0, 0, 0, 0, 1, 1, 2]
+    got = {r.customer_id: r.silhouette
+           for r in sg.customer_silhouette(_points(spark, values, clusters), tile_rows=2).collect()}
+    assert [got["p0"], got["p3"], got["p4"], got["p6"]] == pytest.approx([1 - 1 / 3 / 5, 3 / 4, 1.0, 0.0])
+    assert got["p0"] == got["p1"] == got["p2"]
+
+
+def test_regression_metrics_match_numpy(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(60, len(mo.REGRESSION_FEATURES))) * range(1, len(mo.REGRESSION_FEATURES) + 1)
+    y = x @ np.linspace(-2, 3, x.shape[1]) + 4 + rng.normal(size=60)
+    data = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)],
+                                 [*mo.REGRESSION_FEATURES, "sales"]).withColumn("sale_id", F.monotonically_increasing_id())
+    assembled = mo.assemble(data, mo.REGRESSION_FEATURES, "sales")
+    model = mo.fit_ols(assembled)
+    solution = np.linalg.lstsq(np.c_[x, np.ones(60)], y, rcond=None)[0]
+    error = y - np.c_[x, np.ones(60)] @ solution
+    row = mo.regression_metrics(mo.predict_values(model, assembled), model.intercept, 60, 60).first()
+    want = (1 - (error ** 2).sum() / ((y - y.mean()) ** 2).sum(), np.sqrt((error ** 2).mean()), abs(error).mean())
+    assert (row.r2, row.rmse, row.mae) == pytest.approx(want, abs=2e-2)
+    ranked = mo.rank_coefficients(model)
+    order = np.argsort(-abs(solution[:-1]))
+    assert [r[1] for r in ranked] == [mo.REGRESSION_FEATURES[k] for k in order]
+
+
+def test_standardized_features_match_numpy(spark):
+    rows = [(f"c{i}", float(i * i), i + 1, float(i) / 3, "Yes" if i % 3 else "No") for i in range(12)]
+    features = spark.createDataFrame(rows, "customer_id string, total_spent double, total_orders long, avg_order double, loyalty string")
+    got = {r.customer_id: r for r in fe.standardized_customer_features(features).collect()}
+    table = np.array([[r[1], r[2], r[3], r[4] == "Yes"] for r in rows], float)
+    want = (table - table.mean(axis=0)) / table.std(axis=0)
+    for i, r in enumerate(rows):
+        own = got[r[0]]
+        assert (own.z_spent, own.z_orders, own.z_avg_order, own.z_loyalty) == pytest.approx(tuple(want[i]))
+
+
 def test_kmeans_recovers_blobs_and_converges(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[0, 0, 0, 0], [8, 8, 0, 0], [0, 8, 8, 8]])

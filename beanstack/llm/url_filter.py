@@ -21,7 +21,7 @@ RULES = (
 DAMPING = 0.6
 STEPS = 12
 STEPS_PER_TABLE = 4
-#: A host is blocked when at least this share of its rank stems from blocked pages.
+#: A host is blocked when at least this share of the evidence that reaches it is distrust.
 BLOCKED_SHARE = 0.5
 
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -64,43 +64,39 @@ def _host_links(pages: DataFrame) -> DataFrame:
 
 
 def host_trust(pages: DataFrame) -> DataFrame:
-    """Shares of each host's rank that stem from allowed and from blocked pages.
+    """``trust`` and ``distrust`` of every host that evidence from judged pages reaches.
 
     ``pages`` holds ``host, html, verdict``.  Trust is a personalised PageRank that starts at
     allowed pages and follows links; distrust starts at blocked pages and follows them
-    backwards, so hosts that link to blocked ones become suspect.  Each is divided by the same
-    walk started at all pages.  The result has one row per host and direction.
+    backwards, so hosts that link to blocked ones become suspect.  Both are in pages: a seed
+    brings one, of which each step passes on a part.  Pages without a verdict are no evidence.
     """
     edges = _host_links(pages)
     both = edges.select(F.lit("trust").alias("way"), "a", "b", "n").union(
         edges.select(F.lit("distrust"), "b", "a", "n"))
     out = both.groupBy("way", "a").agg(F.sum("n").alias("total"))
     both = saved(both.join(out, ["way", "a"]).select("way", "a", "b", (F.col("n") / F.col("total")).alias("share")), "links")
-    ways = F.explode(F.array(F.lit("trust"), F.lit("distrust"))).alias("way")
-    counts = pages.where("host <> ''").groupBy("host").agg(
-        F.count("*").cast("double").alias("pages"), F.count_if(F.col("verdict") == "allow").alias("allow"),
-        F.count_if(F.col("verdict") == "block").alias("block"))
-    seeds = saved(counts.select(ways, "host", "pages", "allow", "block").select(
-        "way", "host", F.when(F.col("way") == "trust", F.col("allow")).otherwise(F.col("block")).cast("double").alias("seed"),
-        "pages"), "seeds")
-    ranks = seeds.select("way", "host", F.col("seed").alias("rank"), F.col("pages").alias("all"))
+    seeds = saved(pages.where("host <> '' and verdict is not null").groupBy("host", "verdict").agg(
+        F.count("*").cast("double").alias("seed")).select(
+        F.when(F.col("verdict") == "allow", "trust").otherwise("distrust").alias("way"), "host", "seed"), "seeds")
+    ranks = seeds.withColumnRenamed("seed", "rank")
     for step in range(1, STEPS + 1):
         flow = ranks.join(both.withColumnRenamed("a", "host"), ["way", "host"]).select(
-            "way", F.col("b").alias("host"), (DAMPING * F.col("share") * F.col("rank")).alias("rank"),
-            (DAMPING * F.col("share") * F.col("all")).alias("all"))
-        start = seeds.select("way", "host", (1 - DAMPING) * F.col("seed"), (1 - DAMPING) * F.col("pages"))
-        ranks = flow.union(start).groupBy("way", "host").agg(F.sum("rank").alias("rank"), F.sum("all").alias("all"))
+            "way", F.col("b").alias("host"), (DAMPING * F.col("share") * F.col("rank")).alias("rank"))
+        start = seeds.select("way", "host", (1 - DAMPING) * F.col("seed"))
+        ranks = flow.union(start).groupBy("way", "host").agg(F.sum("rank").alias("rank"))
         if step % STEPS_PER_TABLE == 0:
             ranks = saved(ranks, "ranks")
-    return ranks.select("way", "host", (F.col("rank") / F.nullif("all", F.lit(0.0))).alias("share"))
+    return ranks.groupBy("host").agg(*[
+        F.coalesce(F.sum(F.when(F.col("way") == w, F.col("rank"))), F.lit(0.0)).alias(w) for w in ("trust", "distrust")])
 
 
 def judged_urls(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
                 html_column: str = "html", rules=RULES) -> DataFrame:
     """Verdict for every page's URL: the longest fitting rule's, else its host's.
 
-    A host without a rule is blocked when at least half its rank, and more than its trusted
-    share, stems from blocked pages.  Returns ``page_id, host, path, rule, verdict`` per row.
+    A host without a rule is blocked when at least half of the evidence that links bring it is
+    distrust; one that no evidence reaches is allowed.  Returns ``page_id, host, path, rule, verdict`` per row.
     A null URL or one without ``://`` has an empty host and path and is allowed; null pages
     have no links; repeated rows are judged alike; an empty table gives no rows.
     """
@@ -108,12 +104,10 @@ def judged_urls(pages: DataFrame, id_column: str = "page_id", url_column: str =
     pages = pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path"),
                          F.col(html_column).alias("html"))
     pages = pages.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
-    trust = host_trust(pages.select("host", "html", "fit.verdict"))
-    shares = trust.groupBy("host").agg(
-        F.max(F.when(F.col("way") == "trust", F.col("share"))).alias("trust"),
-        F.max(F.when(F.col("way") == "distrust", F.col("share"))).alias("distrust"))
-    bad = saved(shares.where((F.col("distrust") >= BLOCKED_SHARE) & (
-        F.col("distrust") > F.coalesce("trust", F.lit(0.0)))).select("host", F.lit("block").alias("by_host")), "hosts")
+    evidence = host_trust(pages.select("host", "html", "fit.verdict"))
+    bad = saved(evidence.where(F.col("distrust") > 0).where(
+        F.col("distrust") >= BLOCKED_SHARE * (F.col("trust") + F.col("distrust"))).select(
+        "host", F.lit("block").alias("by_host")), "hosts")
     return pages.join(bad, "host", "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce("fit.verdict", "by_host", F.lit("allow")).alias("verdict"))

@@ -270,3 +270,42 @@ def test_a_passage_in_most_documents_stays_in_the_first_only(spark):
         want[i] = "".join(c for b, c in enumerate(text) if b not in gone)
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     assert {r.doc_id: bytes(r.kept).decode() for r in repeats.without_repeats(table).collect()} == want
+
+
+def test_links_decide_about_hosts_without_a_rule(spark):
+    """Made-up hosts: some link to a blocked site, some are linked from an allowed one, some both."""
+    bad, good = "http://net/fr/1", "http://www.example.com/en/1"
+    link = lambda *hosts: "".join(f'<a href="https://{h}/x">' for h in hosts)
+    sites = [(bad, ""), (bad, ""), (good, link("friend.org", "mixed.org")), ("http://friend.org/", link("second.org")),
+             ("http://farm.org/", link("net")), ("http://behind.org/", link("farm.org", "farm.org")),
+             ("http://mixed.org/", link("net", "friend.org", "second.org", "alone.org")), ("http://alone.org/", ""),
+             ("http://second.org/", "")]
+    pages = spark.createDataFrame([(i, *s) for i, s in enumerate(sites)], "page_id long, url string, html string")
+    judged = {r.host: r.verdict for r in url_filter.judged_urls(pages).collect() if r.rule is None}
+    assert {h: v for h, v in judged.items() if h != "mixed.org"} == {
+        "friend.org": "allow", "farm.org": "block", "behind.org": "block", "alone.org": "allow", "second.org": "allow"}
+
+    hosts = sorted({url.split("/")[2] for url, _ in sites} | {"example.com"})
+    links = np.zeros((len(hosts), len(hosts)))
+    for url, html in sites:
+        for to in re.findall("https://([^/]+)", html):
+            links[hosts.index(url.split("/")[2]), hosts.index(to)] += 1
+    for host in hosts:  # an edge each way between a host and its parent domain
+        parent = host.split(".", 1)[-1]
+        if host.count(".") > 1 and parent in hosts:
+            links[hosts.index(host), hosts.index(parent)] += 1
+            links[hosts.index(parent), hosts.index(host)] += 1
+    def walk(edges, seeds):
+        flow = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
+        rank = seeds
+        for _ in range(url_filter.STEPS):
+            rank = url_filter.DAMPING * rank @ flow + (1 - url_filter.DAMPING) * seeds
+        return rank
+    seeds = [np.array([sum(u.split("/")[2] == h for u, _ in sites if u == seed) for h in hosts], float) for seed in (good, bad)]
+    want = dict(zip(hosts, zip(walk(links, seeds[0]), walk(links.T, seeds[1]))))
+    table = pages.select(url_filter.url_host(pages.url).alias("host"), "html", url_filter.matching_rule(
+        url_filter.url_host(pages.url), url_filter.url_path(pages.url))["verdict"].alias("verdict"))
+    got = {r.host: (r.trust, r.distrust) for r in url_filter.host_trust(table).collect()}
+    for host in hosts:
+        assert got.get(host, (0, 0)) == pytest.approx(want[host])
+    assert judged["mixed.org"] == ("block" if want["mixed.org"][1] >= want["mixed.org"][0] else "allow")

@@ -21,8 +21,3 @@ def decode(col: Column | str, mapping: dict) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     lookup = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
     return F.try_element_at(lookup, c)
-
-
-def class_name(col: Column | str) -> Column:
-    """Inverse of :data:`COFFEE_CODES`: the type code of a class number."""
-    return decode(col, {v: k for k, v in COFFEE_CODES.items()})

@@ -24,12 +24,6 @@ def fits_decimal(col: Column | str, precision: int, scale: int) -> Column:
     return c.isNull() | F.round(c, scale).try_cast(T.DecimalType(precision, scale)).isNotNull()
 
 
-def round_even(col: Column | str, scale: int) -> Column:
-    """Round half to even, as a double, for reported metrics."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.bround(c.cast("double"), scale)
-
-
 def round_int(col: Column | str) -> Column:
     """Round half away from zero to a whole number that fits ``int``; else null."""
     c = F.col(col) if isinstance(col, str) else col

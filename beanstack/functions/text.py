@@ -53,28 +53,6 @@ def parse_stripped_decimal(col: Column | str, dtype=CLEAN_DECIMAL) -> Column:
     return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast(dtype))
 
 
-def parse_amount(col: Column | str, dtype=CLEAN_DECIMAL) -> Column:
-    """Money text that may carry thousands commas; failures become 0.
-
-    Every comma is removed before parsing, so ``1,5`` reads as 15.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(parse_plain_decimal(F.replace(c, F.lit(","), F.lit("")), dtype),
-                      F.lit(0).cast(dtype))
-
-
-def parse_percent(col: Column | str, dtype=CLEAN_DECIMAL) -> Column:
-    """Margin text such as ``9%`` or ``0.09``; failures become 0.
-
-    Every ``%`` is removed, then a value above 1 is divided by 100 once, so
-    ``9%`` gives 0.09 while ``0.5%`` stays 0.5 and ``-5%`` stays -5.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    value = F.coalesce(parse_plain_decimal(F.replace(c, F.lit("%"), F.lit("")), dtype),
-                       F.lit(0).cast(dtype))
-    return normalize_ratio(value, dtype)
-
-
 def normalize_ratio(value: Column, dtype=CLEAN_DECIMAL) -> Column:
     """Divide by 100 where the value is above 1; keep it otherwise."""
     return F.when(value > 1, (value / F.lit(100)).cast(dtype)).otherwise(value)

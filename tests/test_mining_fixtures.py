@@ -320,3 +320,14 @@ def test_cv_folds_deal_round_robin(spark):
         ids = [c * 100 + i for i in range(n)]
         expect = [f for f in range(5) for _ in range(sizes[c][f])]
         assert [got[i] for i in ids] == expect
+
+
+def test_cross_validation_trains_on_the_other_folds(spark):
+    """Made-up rows: fold 0 follows a rule of its own, which a tree trained on the others misses."""
+    rows = [(i, float((i // 3 % 2) ^ (i % 3 == 0)), Vectors.dense([i // 3 % 2]), i % 3) for i in range(180)]
+    data = spark.createDataFrame(rows, _schema(("sale_id", "int"), ("label", "double"), ("features", "vector"), ("fold", "int")))
+    scores, summary = mo.cross_validate(data, folds=3)
+    # Against each of folds 1 and 2 stands one fold of either rule, so their own trees see a tie.
+    assert scores[0] == 0.0 and all(s in (0.0, 0.5, 1.0) for s in scores[1:])
+    row = summary.first()
+    assert (row.cv_mean, row.cv_std) == pytest.approx((np.mean(scores), np.std(scores)), abs=1e-4)

@@ -10,6 +10,8 @@ from beanstack.schemas import CUSTOMER_COLUMNS
 
 # A change of one of these opens a new version.
 TRACKED = ("city", "loyalty_card")
+# Columns that tell who a customer is or how to reach them.
+PERSONAL = ("customer_name", "email", "phone_number", "address_line1", "city", "postcode")
 
 
 def clean_updates(raw: DataFrame) -> DataFrame:
@@ -48,3 +50,16 @@ def customer_history(updates: DataFrame) -> DataFrame:
     return versions.select(
         "customer_id", *[F.col(f"own.{c}" if c in TRACKED else f"latest.{c}").alias(c) for c in others],
         "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+def without_personal_data(history: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The history with the personal columns of deleted accounts nulled.
+
+    An account is deleted if its ``customer_id`` is not in ``accounts`` or is null.  Versions
+    stay apart even if they now look alike, so statistics by country, date and loyalty card keep
+    their values.
+    """
+    known = accounts.where("customer_id is not null").select("customer_id", F.lit(True).alias("known")).distinct()
+    marked = history.join(known, "customer_id", "left")
+    return marked.select(*[F.when(F.col("known"), F.col(c)).alias(c) if c in PERSONAL else F.col(c)
+                           for c in history.columns])

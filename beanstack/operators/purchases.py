@@ -1,4 +1,4 @@
-"""Purchases over time: gaps between orders and the loyalty status at each purchase.
+"""Purchases over time: gaps between orders, loyalty status at each purchase, and returned packs.
 
 One customer may hold a large share of all order lines.  What depends on the sequence of a
 customer's days is therefore worked out on one row per customer and day, which the calendar
@@ -60,3 +60,26 @@ def sales_by_loyalty_at_purchase(clean_lines: DataFrame, history: DataFrame) ->
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
         F.coalesce(F.sum("sales"), F.lit(0)).cast(SUM_DECIMAL).alias("total_sales"))
+
+
+def return_check(clean_lines: DataFrame) -> DataFrame:
+    """Days on which customers returned packs, and whether they had bought that many by then.
+
+    A negative quantity returns packs.  Copies of a delivered file line count once.  Purchases
+    and returns are summed per customer, product and day, whenever their lines arrived, before
+    the running totals are formed.
+    """
+    packs = F.round("quantity", 0).cast("long")
+    lines = clean_lines.where("customer_id is not null and product_id is not null") \
+        .dropDuplicates(["src_file", "src_line"]).withColumn("packs", packs).where("packs <> 0")
+    returned = F.col("packs") < 0
+    days = lines.groupBy("customer_id", "product_id", "order_date").agg(
+        F.sum(F.when(returned, -F.col("packs")).otherwise(0)).alias("returned_packs"),
+        F.sum(F.when(returned, 0).otherwise(F.col("packs"))).alias("bought_packs"),
+        F.coalesce(-F.sum(F.when(returned, F.round("sales", 2))), F.lit(0)).cast(SUM_DECIMAL).alias("refund"))
+    to_date = Window.partitionBy("customer_id", "product_id").orderBy("order_date")
+    totals = days.withColumns({"bought_to_date": F.sum("bought_packs").over(to_date),
+                               "returned_to_date": F.sum("returned_packs").over(to_date)})
+    return totals.where("returned_packs > 0").select(
+        "customer_id", "product_id", "order_date", "returned_packs", "refund", "bought_to_date",
+        "returned_to_date", (F.col("returned_to_date") <= F.col("bought_to_date")).alias("covered"))

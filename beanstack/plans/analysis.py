@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beanstack.operators import customer_history, forecasts, purchases, summaries
+from beanstack.operators import (customer_history, customer_matches as matches, forecasts, loyalty, purchases,
+                                 recovery, summaries)
 from beanstack.operators import customers as cu
 from beanstack.plans.star import Star
-from beanstack.sources.raw import read_table
+from beanstack.session import run_folder
+from beanstack.sources.raw import read_order_lines, read_table
+from beanstack.sources.store import WarehouseStore
 
 
 def sales_by_country_year(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -82,3 +85,33 @@ def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     star = Star.from_dir(spark, raw_dir)
     products = star.dim_product
     return forecasts.demand_forecast(star.clean_lines, products, star.sizes.get("dim_product"))
+
+
+def loyalty_card_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Spending before and after a loyalty card starts, against customers without a card."""
+    updates = customer_history.clean_updates(read_table(spark, raw_dir, "customer_updates"))
+    return loyalty.loyalty_card_effect(Star.from_dir(spark, raw_dir).clean_lines,
+                                       customer_history.customer_history(updates))
+
+
+def return_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Returned packs per customer, product and day, and whether they had been bought by then."""
+    return purchases.return_check(Star.from_dir(spark, raw_dir).clean_lines)
+
+
+def customer_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every customer number with the person that it belongs to."""
+    return matches.customer_matches(read_table(spark, raw_dir, "shop_customers"))
+
+
+def sales_recovery(spark: SparkSession, raw_dir: str, store_root: str | None = None) -> DataFrame:
+    """Yearly sales by where their amounts come from; recovered lines go to a corrections table.
+
+    The corrections have a store of their own, so the stored fact stays as it is.
+    """
+    lines = recovery.sales_sources(read_order_lines(spark, raw_dir))
+    store = WarehouseStore(spark, store_root or run_folder(spark, "sales_corrections"))
+    version = store.begin()
+    version.write("sales_corrections", lines.where("source in ('text', 'price')"))
+    version.commit()
+    return recovery.sales_by_source(lines)

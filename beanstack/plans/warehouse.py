@@ -265,20 +265,50 @@ def dim_customer_merge(spark: SparkSession, raw_dir: str,
     return store.read("dim_customer")
 
 
-def dim_customer_history(spark: SparkSession, raw_dir: str,
-                         store_root: str | None = None) -> DataFrame:
+def store_customer_history(store: WarehouseStore, raw_dir: str) -> None:
     """Build the customer history from profile updates and write it as a warehouse table.
 
     Updates that it leaves out are written beside it, as ``customer_update_quarantine``.
     """
-    updates = customer_history.clean_updates(read_table(spark, raw_dir, "customer_updates"))
-    store = WarehouseStore(spark, store_root or run_folder(spark, "customer_history"))
+    updates = customer_history.clean_updates(read_table(store.spark, raw_dir, "customer_updates"))
     version = store.begin()
     version.write("customer_update_quarantine", customer_history.update_rejects(updates))
     # The ids differ between runs; writing them fixes them.
     version.write("dim_customer_history", customer_history.customer_history(updates).select(
         (F.monotonically_increasing_id() + 1).alias("version_sk"), "*"))
     version.commit()
+
+
+def dim_customer_history(spark: SparkSession, raw_dir: str,
+                         store_root: str | None = None) -> DataFrame:
+    """Every period in which a customer's city and loyalty card stayed the same, as stored."""
+    store = WarehouseStore(spark, store_root or run_folder(spark, "customer_history"))
+    store_customer_history(store, raw_dir)
+    return store.read("dim_customer_history")
+
+
+def erase_deleted_accounts(store: WarehouseStore, accounts: DataFrame) -> list[str]:
+    """Erase the personal data of accounts missing from ``accounts`` from the stored history.
+
+    The table without that data and the quarantine without those accounts become one new
+    version; only then do older versions go, so a run that fails leaves the table readable.
+    Returns the folders of older versions that earlier runs wrote: they still hold the data, and
+    the store's keeper must delete them.
+    """
+    history, rejects = store.read("dim_customer_history"), store.read("customer_update_quarantine")
+    version = store.begin()
+    version.write("customer_update_quarantine", rejects.join(
+        accounts.select("customer_id").distinct(), "customer_id", "left_semi").select(rejects.columns))
+    version.write("dim_customer_history", customer_history.without_personal_data(history, accounts))
+    version.commit()
+    return store.drop_older_versions()
+
+
+def customer_erasure(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The stored customer history after the personal data of deleted accounts is erased."""
+    store = WarehouseStore(spark, run_folder(spark, "customer_history"))
+    store_customer_history(store, raw_dir)
+    erase_deleted_accounts(store, cleaning.clean_customers(read_table(spark, raw_dir, "shop_customers")))
     return store.read("dim_customer_history")
 
 

@@ -6,7 +6,7 @@ compare with the Spark jobs.  ``STAR_CTES`` holds the shared building blocks:
 cleaned inputs, the four dimensions, the fact and the analysis view.
 """
 
-from beanstack.schemas import WAREHOUSE_SCHEMAS
+from beanstack.schemas import CUSTOMER_COLUMNS, WAREHOUSE_SCHEMAS
 
 NA_LIST = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', '#N/A')"
 
@@ -383,6 +383,15 @@ SELECT v.customer_id, l.customer_name, l.email, l.phone_number, l.address_line1,
 FROM versions v JOIN latest l ON v.customer_id IS NOT DISTINCT FROM l.customer_id
 """
 
+# Without version_sk, which may be any distinct numbers.
+CUSTOMER_ERASURE_SQL = f"""
+SELECT customer_id, {', '.join(
+    c if c in ("country", "loyalty_card") else f"CASE WHEN known THEN {c} END AS {c}"
+    for c in CUSTOMER_COLUMNS if c != "customer_id")}, valid_from, valid_to, is_current
+FROM ({DIM_CUSTOMER_HISTORY_SQL})
+LEFT JOIN (SELECT DISTINCT customer_id, true AS known FROM ({CLEAN_CUSTOMERS_SQL})) USING (customer_id)
+"""
+
 _ROLLUP_LEVELS = (("total", 0), ("continent", 1), ("region", 2), ("country", 3))
 REGIONAL_SALES_ROLLUP_SQL = STAR_CTES + """,
 placed AS (SELECT f.*, continent, region, country FROM fact_sales f LEFT JOIN dim_location USING (location_id))

@@ -70,6 +70,7 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._created: dict[str, list[tuple[str, str]] | None] = {}
+        self._own: set[int] = set()
 
     def _dir(self, version: int) -> str:
         return f"{self.root}/{PREFIX}{version:06d}"
@@ -154,8 +155,27 @@ class WarehouseStore:
         if number is None:
             existing = _versions(self.spark, self.root, committed_only=False)
             number = (existing[-1] if existing else 0) + 1
+            self._own.add(number)
         return StoreVersion(self, number)
 
+    def drop_older_versions(self) -> list[str]:
+        """Delete the versions before the current one that this object wrote.
+
+        Returns the folders of older versions that other runs wrote.  Those are never deleted
+        here; whoever keeps the store has to remove them.
+        """
+        current, left = self.current_version(), []
+        for number in _versions(self.spark, self.root, committed_only=False):
+            if current is None or number >= current:
+                continue
+            if number in self._own:
+                fs, folder = _hadoop_path(self.spark, self._dir(number))
+                fs.delete(folder, True)
+                self._own.discard(number)
+            else:
+                left.append(self._dir(number))
+        return left
+
     def is_committed(self, number: int) -> bool:
         fs, marker = _hadoop_path(self.spark, f"{self._dir(number)}/{MARKER}")
         return fs.exists(marker)

@@ -27,6 +27,12 @@ CASES = [
     ("repeat_purchase_gap", analysis.repeat_purchase_gap, analysis_sql.REPEAT_PURCHASE_GAP_SQL),
     ("sales_by_loyalty_at_purchase", analysis.sales_by_loyalty_at_purchase,
      analysis_sql.SALES_BY_LOYALTY_AT_PURCHASE_SQL),
+    ("loyalty_card_effect", analysis.loyalty_card_effect, analysis_sql.LOYALTY_CARD_EFFECT_SQL),
+    ("return_check", analysis.return_check, analysis_sql.RETURN_CHECK_SQL),
+    ("customer_matches", analysis.customer_matches, analysis_sql.CUSTOMER_MATCHES_SQL),
+    ("sales_recovery", analysis.sales_recovery, analysis_sql.SALES_RECOVERY_SQL),
+    ("customer_erasure", lambda spark, raw_dir: warehouse.customer_erasure(spark, raw_dir).drop("version_sk"),
+     warehouse_sql.CUSTOMER_ERASURE_SQL),
     ("regional_sales_rollup", warehouse.regional_sales_rollup,
      warehouse_sql.REGIONAL_SALES_ROLLUP_SQL),
     ("warehouse_column_profile", warehouse.warehouse_column_profile,

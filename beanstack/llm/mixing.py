@@ -13,6 +13,8 @@ WEIGHTS = (1, 2, 3)
 RANGES = 4096
 #: Passes that fill the gap which a long document at the border would leave.
 PASSES = 3
+#: Preferences are rounded to this many steps per doubling, within a thousandth to a thousand.
+STEPS = 4
 
 
 def word_count(text: Column) -> Column:
@@ -71,14 +73,37 @@ def _border(free: DataFrame, last: bool) -> DataFrame:
         F.col("crossed").isNull(), end).otherwise(F.coalesce("reached", start)).alias("border"))
 
 
+def preference_level(preference: Column) -> Column:
+    """A preference as a whole number of steps; null and NaN count as 1."""
+    known = F.nanvl(F.coalesce(preference.cast("double"), F.lit(1.0)), F.lit(1.0))
+    return F.round(STEPS * F.log2(F.greatest(F.lit(2.0 ** -10), F.least(F.lit(2.0 ** 10), known)))).cast("int")
+
+
+def _copy_rates(levels: DataFrame, targets: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """Expected copies per unit of preference, for each source.
+
+    ``levels`` holds the words of each source and preference level, at most 81 rows per source.
+    The most preferred levels reach the limit of copies first; the rate is the one at which the
+    limited levels and the others together give the source's target.
+    """
+    liking = F.pow(F.lit(2.0), F.col("level") / STEPS)
+    down = Window.partitionBy("source_no").orderBy(F.desc("level"))
+    limited = F.coalesce(F.sum("words").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * most
+    others = F.sum(F.col("words") * liking).over(down.rowsBetween(0, Window.unboundedFollowing))
+    table = levels.join(targets, "source_no").where("words > 0").withColumn("liking", liking) \
+        .withColumn("rate", (F.col("target") - limited) / others)
+    return table.groupBy("source_no").agg(F.max(F.when(F.expr(f"rate * liking <= {most}"), F.struct(
+        "liking", "rate")))["rate"].alias("rate"))
+
+
 def _measured(docs: DataFrame, text_column: str, source_column: str, id_column: str,
               preference_column: str | None, seed: int) -> DataFrame:
     """The whole ``row`` of each document beside what the mix needs to know about it."""
-    liking = F.col(preference_column).cast("double") if preference_column else F.lit(1.0)
-    return docs.select(
+    measured = docs.select(
         F.struct("*").alias("row"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"),
-        F.coalesce(liking, F.lit(1.0)).alias("liking"),
         F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)).alias("key"))
+    preference = F.col(f"row.{preference_column}") if preference_column else F.log2(F.col("size") + 2)
+    return measured.withColumn("level", preference_level(preference))
 
 
 def mixed(docs: DataFrame, text_column: str = "text", source_column: str = "source",
@@ -89,28 +114,32 @@ def mixed(docs: DataFrame, text_column: str = "text", source_column: str = "sour
     ``source_size``, ``target`` (words of its source in the mix), ``copies`` and ``taken``
     (``copies * size``).
 
-    A document's expected copies are its source's target over its size, times its preference
-    where a column names one, and at most three.  The whole copies are certain.  The rest is an
+    A document's expected copies grow with its preference, up to three, at a rate that gives its
+    source the target.  ``preference_column`` names a positive number per document; without it
+    longer documents are preferred, by the logarithm of their words, because short ones teach
+    little about context.  The whole copies are certain.  The rest is an
     inclusion probability: documents are ranked by random odds over inclusion odds (Pareto
     order sampling), and the first ones that fill the remaining words get one copy more.  Two
     more passes fill the gap that a long document at the border leaves.  The random numbers are
     hashes, so reruns agree whatever the order of the rows.
 
-    A null text has no words, and a document without words is taken as often as its source's
-    whole copies.  A null source is a source of its own.  Equal rows share one rank and are
+    A null text has no words, and a document without words is taken as often as its whole copies.  A null source is a source of its own.  Equal rows share one rank and are
     taken alike.  An empty table gives no rows.  Only sums per source and rank range are
     gathered, never a source's documents.
     """
     everything = _measured(docs, text_column, source_column, id_column, preference_column, seed)
     table = saved(everything.drop("row"), "sizes")
-    sums = saved(table.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("liking")).alias("liked"),
-        F.xxhash64("source").alias("source_no")), "sources")
-    targets = source_targets(sums).withColumnRenamed("source", "name")
-    sources = saved(sums.join(targets.drop("source_size"), F.col("name").eqNullSafe(F.col("source"))).drop("name"), "sources")
-
+    levels = saved(table.groupBy("source", "level").agg(
+        F.sum("size").alias("words"), F.xxhash64("source").alias("source_no")), "levels")
+    sums = levels.groupBy("source", "source_no").agg(F.sum("words").alias("source_size"))
+    targets = saved(source_targets(sums).withColumn("source_no", F.xxhash64("source")), "targets")
+    rates = _copy_rates(levels.drop("source"), targets.select("source_no", "target"))
+    sources = saved(targets.join(rates, "source_no", "left"), "sources")
+
+    # A source whose every document reaches the limit may miss a rate by rounding alone.
+    full = F.when(F.col("source_size") > 0, F.lit(float(MOST_COPIES))).otherwise(1.0)
     expected = F.round(F.least(F.lit(float(MOST_COPIES)), F.coalesce(
-        F.col("target") * F.col("liking") / F.nullif("liked", F.lit(0)), F.lit(1.0))), 9)
+        F.col("rate") * F.pow(F.lit(2.0), F.col("level") / STEPS), full)), 9)
     whole = F.floor(expected)
     chance = F.least(F.greatest(expected - whole, F.lit(1e-9)), F.lit(1 - 1e-9))
     luck = (F.pmod(F.xxhash64("key"), F.lit(1 << 50)) + 0.5) / float(1 << 50)

@@ -149,6 +149,26 @@ def test_mix_follows_weights_and_limits(docs):
     assert sum({r.source: r.target for r in got}.values()) == pytest.approx(sum(r.size for r in got))
 
 
+@pytest.mark.parametrize("words", [20, 300])
+def test_mix_prefers_documents_and_keeps_targets(spark, words):
+    """Made-up documents of four sources; every third is eight times as welcome as the others.
+
+    With 20 words a document the first source is so small that its target is three times its size.
+    """
+    rows = [(i, " ".join(["w"] * (words if s == "a" else 200)), s, 8.0 if i % 3 == 0 else 1.0)
+            for i, s in enumerate("abcd" * 300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, liking double")
+    got = mixing.mixed(table, preference_column="liking").select("row.*", "*").collect()
+    for source in "abcd":
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= own[0].size
+        mean = {v: np.mean([r.copies for r in own if r.liking == v]) for v in (1.0, 8.0)}
+        if own[0].target == 3 * own[0].source_size:
+            assert mean == {1.0: 3, 8.0: 3}
+        else:
+            assert mean[8.0] == pytest.approx(min(3, 8 * mean[1.0]), rel=0.35) and mean[8.0] > 1.5 * mean[1.0]
+
+
 def test_quality_counts(docs, rows):
     got = {r.doc_id: r for r in quality.judged(docs).collect()}
     for i, text, *_ in rows:

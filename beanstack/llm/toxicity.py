@@ -22,6 +22,8 @@ EPOCHS = 8
 #: Small samples are passed over more often, up to this many documents in all.
 SHOWN_DOCUMENTS = 40_000
 LETTER_RUNS = 1 << 15
+#: Learned vectors, shared by all words and by the first and last letters of words.
+VECTORS = 1 << 16
 #: A word counts as telling when its frequencies differ by this many standard errors.
 TELLING = 2.5
 
@@ -68,10 +70,8 @@ class WordOdds:
         self.keys, self.odds = keys[telling], odds[telling]
         self.runs = _shifted_odds(runs[1], runs[0], n_toxic, n_clean)
 
-    def windows(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Features and mask of all overlapping windows, and each document's first window."""
-        start, end, word = word_bounds(data, offsets, _MARKS)
-        hashes = range_hash(prefix_hashes(data, byte_codes(lower=True)), start, end)
+    def features(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Odds of each word and of its letters, and its length; a last row of zeros pads windows."""
         place = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
         sums = np.append(0, np.cumsum(self.runs[_letter_runs(data)], dtype=np.float64))
         length = end - start
@@ -79,15 +79,33 @@ class WordOdds:
             np.where(self.keys[place] == hashes, self.odds[place], 0),
             (sums[np.maximum(end - 2, start)] - sums[start]) / np.maximum(length - 2, 1),
             np.minimum(length, 20) / 10], axis=1).astype(np.float32)
-        count = np.diff(word)
-        windows = 1 + np.maximum(-(-(count - WINDOW) // STEP), 0)
-        first = np.append(0, np.cumsum(windows))
-        doc = np.repeat(np.arange(len(count)), windows)
-        begin = word[doc] + STEP * (np.arange(first[-1]) - first[doc])
-        place = begin[:, None] + np.arange(WINDOW)
-        mask = place < word[doc + 1][:, None]
-        features = np.append(features, np.zeros((1, 3), np.float32), axis=0)
-        return features[np.where(mask, place, len(features) - 1)], mask.astype(np.float32), first
+        return np.append(features, np.zeros((1, 3), np.float32), axis=0)
+
+
+def _windows(word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words and mask of all overlapping windows, and each document's first window.
+
+    ``word`` holds each document's first word; the place after the last word pads the windows.
+    """
+    count = np.diff(word)
+    windows = 1 + np.maximum(-(-(count - WINDOW) // STEP), 0)
+    first = np.append(0, np.cumsum(windows))
+    doc = np.repeat(np.arange(len(count)), windows)
+    begin = word[doc] + STEP * (np.arange(first[-1]) - first[doc])
+    place = begin[:, None] + np.arange(WINDOW)
+    mask = place < word[doc + 1][:, None]
+    return np.where(mask, place, word[-1]), mask.astype(np.float32), first
+
+
+def _described(odds: WordOdds, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features and vector places of all words, with one row more for padding, and first words."""
+    start, end, word = word_bounds(data, offsets, _MARKS)
+    prefixes = prefix_hashes(data, byte_codes(lower=True))
+    hashes = range_hash(prefixes, start, end)
+    parts = [hashes, range_hash(prefixes, start, np.minimum(start + 4, end)) + np.uint64(1),
+             range_hash(prefixes, np.maximum(end - 4, start), end) + np.uint64(2)]
+    places = (mix(np.stack(parts, axis=1)) % np.uint64(VECTORS)).astype(np.int32)
+    return odds.features(data, start, end, hashes), np.append(places, np.zeros((1, 3), np.int32), axis=0), word
 
 
 class ToxicityModel:
@@ -96,7 +114,7 @@ class ToxicityModel:
     def __init__(self, texts: list[str], toxic: list[int], seed: int = 1):
         texts, label = pa.array(texts, pa.large_string()), np.array(toxic, bool)
         rng = np.random.default_rng(seed)
-        self.net = AttentiveGru(3, seed=seed)
+        self.net = AttentiveGru(3, VECTORS, seed=seed)
         self.odds = WordOdds(texts, label)
         if label.all() or not label.any():
             self.net.p["out"][:] = 0
@@ -107,28 +125,32 @@ class ToxicityModel:
         for own in (half, ~half):
             odds = WordOdds(texts.filter(pa.array(~own)), label[~own])
             for first, last, data, offsets in text_slices(texts.filter(pa.array(own))):
-                parts.append((*odds.windows(data, offsets), label[own][first:last]))
-        x, mask = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
-        counts = np.concatenate([np.diff(p[2]) for p in parts])
-        label = np.concatenate([p[3] for p in parts])
+                features, places, word = _described(odds, data, offsets)
+                words, mask, starts = _windows(word)
+                parts.append((features[words], places[words], mask, np.diff(starts), label[own][first:last]))
+        features, places, mask, counts, label = (np.concatenate(column) for column in zip(*parts))
         doc, moments = np.repeat(np.arange(len(counts)), counts), {}
-        worst = x[:, :, 0].max(axis=1)
+        worst = features[:, :, 0].max(axis=1)
         for _ in range(max(EPOCHS, SHOWN_DOCUMENTS // len(counts))):
             order = np.lexsort((worst, doc))
             chosen = order[np.cumsum(counts) - 1]
-            self.net.fit(x[chosen], mask[chosen], label.astype(np.float32), moments, rng)
-            worst = self.logits(x, mask)
+            self.net.fit(features[chosen], places[chosen], mask[chosen], label.astype(np.float32), moments, rng)
+            worst = np.concatenate([self.net.logits(self.net.inputs(features[k:k + 2048], places[k:k + 2048]),
+                                                    mask[k:k + 2048]) for k in range(0, len(mask), 2048)])
 
-    def logits(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        parts = [self.net.logits(x[k:k + 2048], mask[k:k + 2048]) for k in range(0, len(x), 2048)]
+    def logits(self, inputs: np.ndarray, words: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        """One logit per window of ``words``, which point into the ``inputs`` of all words."""
+        parts = [self.net.logits(inputs[words[k:k + 2048]], mask[k:k + 2048]) for k in range(0, len(words), 2048)]
         return np.concatenate([np.zeros(0, np.float32), *parts])
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A score from 0 to 1 for every text; a null counts as an empty text."""
         out = [np.zeros(0)]
         for _, _, data, offsets in text_slices(texts):
-            x, mask, first = self.odds.windows(data, offsets)
-            out.append(_sigmoid(np.maximum.reduceat(self.logits(x, mask), first[:-1]).astype(np.float64)))
+            features, places, word = _described(self.odds, data, offsets)
+            words, mask, first = _windows(word)
+            logits = self.logits(self.net.inputs(features, places), words, mask)
+            out.append(_sigmoid(np.maximum.reduceat(logits, first[:-1]).astype(np.float64)))
         return np.concatenate(out)
 
 
@@ -154,7 +176,8 @@ def scored(docs: DataFrame, model: ToxicityModel, text_column: str = "text") ->
     """``docs`` with a column ``toxicity``, from 0 to 1, over all windows of the whole text.
 
     All other columns stay as they are; one of that name is replaced.  A null or empty text
-    gets the score of a window without words.
+    gets the score of a window without words.  Each row is scored on its own, so repeated rows
+    get equal scores, and an empty table gives none.
     """
     columns = [c for c in docs.columns if c != "toxicity"]
 

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from beanstack.llm import (embedding_dedup, mixing, near_dedup, packing, personal_data, quality, repeats,
                            toxicity, training_order, url_filter)
+from beanstack.llm.gru import AttentiveGru
 from beanstack.llm.tokens import tokenizer_path
 
 
@@ -261,6 +262,40 @@ def test_toxicity_on_held_out_texts():
     assert np.mean(found == np.array(labels[600:])) > 0.95
 
 
+def test_toxicity_of_two_words_that_are_harmless_apart():
+    # Invented words; "zorg" and "blarf" stand in every text, and only side by side they insult.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    def text(bad):
+        own = rng.choices(words, k=rng.randint(20, 60))
+        first = rng.randrange(1, len(own) - 12)
+        own[first], own[first + (1 if bad else 9)] = "zorg", "blarf"
+        return " ".join(own)
+    labels = [k % 2 == 0 for k in range(2400)]
+    texts = [text(bad) for bad in labels]
+    model = toxicity.ToxicityModel(texts[:2000], labels[:2000])
+    found = model.scores(pa.array(texts[2000:])) >= 0.5
+    assert np.mean(found == np.array(labels[2000:])) > 0.95
+
+
+def test_gradients_match_differences():
+    rng = np.random.default_rng(2)
+    net = AttentiveGru(2, 10, width=3, hidden=3)
+    net.p = {k: v.astype(float) for k, v in net.p.items()}
+    x, mask = rng.normal(size=(4, 6, 5)), np.arange(6) < np.array([[6], [3], [1], [5]])
+    label = np.array([1.0, 0, 1, 0])
+    loss = lambda: np.mean(np.logaddexp(0, net.logits(x, mask)) - label * net.logits(x, mask))
+    found = net.gradients(x, mask.astype(float), label)
+    for name, values in [*net.p.items(), ("inputs", x)]:
+        for _ in range(5):
+            at, sides = tuple(rng.integers(0, n) for n in values.shape), []
+            for step in (1e-2, -2e-2):
+                values[at] += step
+                sides.append(loss())
+            values[at] += 1e-2
+            assert found[name][at] == pytest.approx((sides[0] - sides[1]) / 2e-2, abs=1e-4), name
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_dedup.without_near_duplicates(none).count() == 0

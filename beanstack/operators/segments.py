@@ -1,9 +1,9 @@
 """Customer segmentation: k-means restarts, elbow, exact silhouette, segment labels.
 
-k-means uses MLlib's distributed Lloyd iterations (``tol=0``: iterate until no
-centre moves, so the assignment is converged).  All seeded restarts -- and all
-k of the elbow -- are submitted together as concurrent Spark jobs over one
-cached point set.
+k-means uses MLlib's distributed Lloyd iterations until no centre moves, so the
+assignment is converged.  All seeded restarts -- and all k of the elbow -- are
+submitted together as concurrent Spark jobs over one cached point set, which is
+packed into few partitions because every iteration starts a task for each.
 
 The silhouette is exact with Euclidean distance, which is inherently quadratic
 in the number of different points.  Customers at the same point count as one
@@ -29,6 +29,9 @@ from pyspark.sql import DataFrame, functions as F
 from beanstack.session import shared_dir
 
 Z_COLUMNS = ("z_spent", "z_orders", "z_avg_order", "z_loyalty")
+# Tasks add up their sums in any order, so a centre at rest still differs in its last digits.
+# One customer changing sides moves a centre by far more than this.
+AT_REST = 1e-10
 
 
 def assemble_points(standardized: DataFrame, columns=Z_COLUMNS) -> DataFrame:
@@ -38,12 +41,12 @@ def assemble_points(standardized: DataFrame, columns=Z_COLUMNS) -> DataFrame:
 
 
 def _fit(points: DataFrame, k: int, seed: int, max_iter: int) -> KMeansModel:
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
+    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=AT_REST, featuresCol="features",
                   predictionCol="cluster_raw", distanceMeasure="euclidean").fit(points)
 
 
 def best_kmeans_per_k(points: DataFrame, ks, runs: int = 10, seed: int = 42,
-                      max_iter: int = 300, parallelism: int = 4) -> dict:
+                      max_iter: int = 300, parallelism: int = 4, part_rows: int = 50_000) -> dict:
     """For each k, the seeded fit (of ``runs``) with the lowest within-cluster sum of squares.
 
     ``points`` should be cached by the caller.  Every (k, seed) fit is an
@@ -52,8 +55,14 @@ def best_kmeans_per_k(points: DataFrame, ks, runs: int = 10, seed: int = 42,
     Returns ``{k: (model, cost)}``; ties go to the lowest seed.
     """
     tasks = [(k, seed + i) for k in ks for i in range(runs)]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        fitted = list(pool.map(lambda t: (t, _fit(points, t[0], t[1], max_iter)), tasks))
+    packed = points.select("features").coalesce(-(-points.count() // part_rows) or 1).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    packed.count()  # else the first fits would each pack the points
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+            fitted = list(pool.map(lambda t: (t, _fit(packed, t[0], t[1], max_iter)), tasks))
+    finally:
+        packed.unpersist()
     best: dict = {}
     for (k, s), model in fitted:
         cost = model.summary.trainingCost

@@ -225,6 +225,22 @@ def test_standardized_features_match_numpy(spark):
         assert (own.z_spent, own.z_orders, own.z_avg_order, own.z_loyalty) == pytest.approx(tuple(want[i]))
 
 
+def test_kmeans_packs_few_points_into_one_partition(spark, monkeypatch):
+    """Every iteration starts a task per partition, so few points must not be spread thin."""
+    seen, fit = [], sg._fit
+
+    def counted(points, *args):
+        seen.append(points.rdd.getNumPartitions())
+        return fit(points, *args)
+
+    monkeypatch.setattr(sg, "_fit", counted)
+    points = sg.assemble_points(spark.range(0, 60, 1, 16).selectExpr(
+        "string(id) customer_id", "double(id) total_spent", "double(id % 3) z_spent", "double(id % 5) z_orders",
+        "0D z_avg_order", "0D z_loyalty"))
+    model, _ = sg.best_kmeans(points, k=3, runs=2)
+    assert seen == [1, 1] and len(model.clusterCenters()) == 3
+
+
 def test_kmeans_recovers_blobs_and_converges(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[0, 0, 0, 0], [8, 8, 0, 0], [0, 8, 8, 8]])

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import types as T
@@ -225,6 +227,20 @@ def test_standardized_features_match_numpy(spark):
         assert (own.z_spent, own.z_orders, own.z_avg_order, own.z_loyalty) == pytest.approx(tuple(want[i]))
 
 
+def test_distance_sums_of_two_tiles_need_little_memory():
+    rng, n = np.random.default_rng(3), 2048
+    one, other = ({"point": np.arange(n), "cluster": np.arange(n) % 3, "weight": np.ones(n, int),
+                   "x": rng.normal(size=4 * n)} for _ in range(2))
+    pair = pd.DataFrame([{**one, "tile": 0, **{f"{k}_2": v for k, v in other.items()}, "tile_2": 1}])
+    tracemalloc.start()
+    sums = sum(frame["distance"].sum() for frame in sg._pair_sums(iter([pair])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    x, y = one["x"].reshape(n, 4), other["x"].reshape(n, 4)
+    assert sums == pytest.approx(2 * sum(np.linalg.norm(y - point, axis=1).sum() for point in x))
+    assert peak < 2_000_000
+
+
 def test_kmeans_packs_few_points_into_one_partition(spark, monkeypatch):
     """Every iteration starts a task per partition, so few points must not be spread thin."""
     seen, fit = [], sg._fit

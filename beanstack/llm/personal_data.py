@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beanstack.llm.chain import LinearChain
-from beanstack.llm.text import text_slices
+from beanstack.llm.text import small_batches, text_slices
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 Span = tuple[int, int, str]
@@ -302,7 +302,7 @@ def redacted(docs: DataFrame, text_column: str = "text") -> DataFrame:
     field = trained_field()
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_column):
             texts = batch[text_column].to_pylist()
             for k, (_, spans) in enumerate(_all_spans(batch[text_column], field)):
                 kept, at = [], 0

@@ -7,7 +7,7 @@ longer document makes a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -85,6 +85,13 @@ def text_slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES
         first = last
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a megabyte of text, so that what is made of one stays small."""
+    for batch in batches:
+        for first, last, _, _ in text_slices(batch[text_column]):
+            yield batch.slice(first, last - first)
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each document the number of its first word.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beanstack.llm.gru import AttentiveGru, _sigmoid
-from beanstack.llm.text import byte_codes, mix, prefix_hashes, range_hash, text_slices, word_bounds
+from beanstack.llm.text import byte_codes, mix, prefix_hashes, range_hash, small_batches, text_slices, word_bounds
 from beanstack.sources.scratch import saved
 
 #: Labelled documents that the model learns from, and their longest text; scoring has no limits.
@@ -182,7 +182,7 @@ def scored(docs: DataFrame, model: ToxicityModel, text_column: str = "text") ->
     columns = [c for c in docs.columns if c != "toxicity"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_column):
             values = pa.array(model.scores(batch[text_column]), pa.float64())
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), values], [*columns, "toxicity"])
 

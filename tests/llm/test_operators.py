@@ -364,3 +364,13 @@ def test_links_decide_about_hosts_without_a_rule(spark):
     for host in hosts:
         assert got.get(host, (0, 0)) == pytest.approx(want[host])
     assert judged["mixed.org"] == ("block" if want["mixed.org"][1] >= want["mixed.org"][0] else "allow")
+
+
+def test_redaction_takes_large_batches_in_small_parts(spark, monkeypatch):
+    work, docs = [], spark.createDataFrame([], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: work.append(function))
+    personal_data.redacted(docs)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(40), "text": [None, *["plain words " * 10_000] * 39]})
+    parts = list(work[0](iter([batch])))
+    assert len(parts) > 1 and max(part.nbytes for part in parts) < 2_000_000
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from beanstack.operators.joins import maybe_broadcast
 from beanstack.schemas import SUM_DECIMAL
+from beanstack.sources.scratch import saved
 
 
 def customer_features(view: DataFrame, default_loyalty: str = "No") -> DataFrame:
@@ -105,19 +107,18 @@ def product_recommendations(keyed_lines: DataFrame, offers: int = 3) -> DataFram
     """Products that each customer has not bought but shares most buyers with those it has.
 
     A product's score is the number of customers who bought it together with each product the
-    customer has.  Customers with the same products get the same offers, so scores are worked
-    out once per distinct set of products.  A set is no longer than the product list.
+    customer has.  These counts, one per pair of products, go to where the customers are, so a
+    customer's candidates are made, added up and ranked in one task and never shuffled.
     """
     bought = keyed_lines.where(F.col("customer_sk").isNotNull() & F.col("product_sk").isNotNull()).groupBy(
         "customer_id", "product_id").agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("packs")).where("packs > 0")
-    owners = bought.groupBy("customer_id").agg(F.array_sort(F.collect_list("product_id")).alias("owned"))
-    sets = owners.groupBy("owned").agg(F.count(F.lit(1)).alias("customers"))
-    pairs = sets.select("owned", "customers", F.explode("owned").alias("has")).select(
-        "has", "customers", F.explode("owned").alias("product_id")).where("has <> product_id")
-    together = pairs.groupBy("has", "product_id").agg(F.sum("customers").alias("buyers"))
-    scores = sets.select("owned", F.explode("owned").alias("has")).join(together, "has").where(
-        ~F.array_contains("owned", F.col("product_id"))).groupBy("owned", "product_id").agg(
-        F.sum("buyers").alias("score"))
-    best = Window.partitionBy("owned").orderBy(F.desc("score"), "product_id")
-    offered = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= offers)
-    return owners.join(offered, "owned").select("customer_id", "rank", "product_id", "score")
+    owners = saved(bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("owned")), "owners")
+    pairs = owners.select("owned", F.explode("owned").alias("has")).select(
+        "has", F.explode("owned").alias("product_id")).where("has <> product_id")
+    together = saved(pairs.groupBy("has", "product_id").agg(F.count(F.lit(1)).alias("buyers")), "together")
+    scores = owners.repartition("customer_id").select("customer_id", "owned", F.explode("owned").alias("has")).join(
+        maybe_broadcast(together), "has").where(~F.array_contains("owned", F.col("product_id"))).groupBy(
+        "customer_id", "product_id").agg(F.sum("buyers").alias("score"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= offers).select(
+        "customer_id", "rank", "product_id", "score")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from beanstack.operators import customers as cu
 from beanstack.plans import analysis, analysis_sql, mining, mining_sql, warehouse, warehouse_sql
 from tests.compare import assert_same
 from tests.conftest import duck_for
@@ -62,3 +63,12 @@ CASES = [
 def test_matches_reference_sql(spark, request, data, name, job, sql):
     raw_dir = request.getfixturevalue(data)
     assert_same(job(spark, raw_dir), duck_for(raw_dir), sql)
+
+
+def test_recommended_products_are_ranked_without_shuffling_candidates(spark, capsys):
+    """Customers are dealt out once; each one's candidates are then found and ranked in its task."""
+    lines = spark.range(300).selectExpr("string(id % 40) customer_id", "string(id * 7 % 11) product_id",
+                                        "1 customer_sk", "1 product_sk", "1 quantity")
+    found = cu.product_recommendations(lines)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1 and found.count() > 0

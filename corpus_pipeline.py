@@ -12,20 +12,34 @@ from pyspark.sql import functions as F
 from beanstack.llm import mixing, near_dedup, packing, personal_data, toxicity
 from beanstack.sources.scratch import saved
 
+#: Whole texts are long rows, and a batch of Spark's usual 10,000 takes tens of megabytes, several
+#: times over, in each executor and its Python workers.
+BATCH_ROWS = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python workers in small batches; results do not change."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, scores below one half."""
+    _small_batches(spark)
     model = toxicity.trained_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.scored(docs, model).where("toxicity < 0.5").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group that shares 80 % of its five-word shingles."""
+    _small_batches(spark)
     return near_dedup.without_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with personal data replaced, and their lengths brought up to date."""
+    _small_batches(spark)
     return personal_data.redacted(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -36,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of at most 4096 tokens, one row per piece."""
+    _small_batches(spark)
     return packing.packed_sequences(docs)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,17 @@ def test_no_member_is_ruled_out(spark):
     assert found.where("id % 7 = 0 and not maybe").count() == 0
     assert found.where("id % 7 <> 0 and maybe").count() < 20
     assert possible_members(ids.select(F.lit(None).cast("long").alias("id")), "id", ids, "maybe").where("maybe").count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark, rows):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+    try:
+        for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.redact_personal_data, corpus_pipeline.pack):
+            spark.conf.set(key, "10000")
+            stage(spark, spark.createDataFrame(rows[:20], SCHEMA), "")
+            sizes = spark.range(0, 2500, 1, 1).mapInArrow(
+                lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], ["n"]) for b in batches), "n long")
+            assert max(r.n for r in sizes.collect()) <= 1000
+    finally:
+        spark.conf.set(key, usual)

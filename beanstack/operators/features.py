@@ -102,7 +102,7 @@ def holdout_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42) -> D
     n = rows.count()
     t = exact_share(test_share, n)
     ranked = number_rows(rows.select("sale_id", _hash_rank(seed).alias("h")),
-                         [F.col("h"), F.col("sale_id")], "rn")
+                         [F.col("h"), F.col("sale_id")], "rn", persist_input=False)
     return ranked.select("sale_id", (F.col("rn") <= t).alias("is_test"))
 
 
@@ -148,7 +148,7 @@ def stratified_split(rows: DataFrame, label: str = "coffee_enc", test_share: flo
     quotas = stratified_quotas(counts, test_share)
     starts = _class_starts(counts)
     ranked = number_rows(rows.select("sale_id", label, _hash_rank(seed).alias("h")),
-                         [F.col(label), F.col("h"), F.col("sale_id")], "rn")
+                         [F.col(label), F.col("h"), F.col("sale_id")], "rn", persist_input=False)
     in_class = F.col("rn") - F.element_at(_literal_map(starts), F.col(label))
     return ranked.select("sale_id", label,
                          (in_class <= F.element_at(_literal_map(quotas), F.col(label)))
@@ -181,7 +181,8 @@ def cv_folds(rows: DataFrame, label: str = "coffee_enc", folds: int = 5) -> Data
             running += s[f]
             edges.append(running)
         bounds[c] = edges
-    ranked = number_rows(rows.select("sale_id", label), [F.col(label), F.col("sale_id")], "rn")
+    ranked = number_rows(rows.select("sale_id", label), [F.col(label), F.col("sale_id")], "rn",
+                         persist_input=False)
     in_class = F.col("rn") - 1 - F.element_at(_literal_map(starts), F.col(label))
     edge_map = F.create_map(*[x for c, e in bounds.items()
                               for x in (F.lit(c), F.array(*[F.lit(v) for v in e]))])

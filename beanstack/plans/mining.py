@@ -25,6 +25,7 @@ from beanstack.operators import models as mo
 from beanstack.operators import segments as sg
 from beanstack.plans.star import Star
 from beanstack.session import run_folder
+from beanstack.sources.scratch import saved
 from beanstack.sources.store import WarehouseStore
 
 METRIC_SCHEMA = "technique string, metric_key string, metric_value string, detail string"
@@ -70,7 +71,8 @@ class MiningRun:
     # segmentation ------------------------------------------------------------
     @cached_property
     def customer_features(self) -> DataFrame:
-        return cu.customer_features(self._lines).persist(StorageLevel.MEMORY_AND_DISK)
+        """Written, not cached: a cached table keeps all parts of its shuffle, however small they are."""
+        return saved(cu.customer_features(self._lines), "customer_features")
 
     @cached_property
     def standardized(self) -> DataFrame:

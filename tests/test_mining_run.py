@@ -40,3 +40,12 @@ def test_published_metrics_equal_the_single_results(spark, small_dir, tmp_path):
     store.begin().write("mining_results", spark.range(1))
     assert WarehouseStore(spark, out).read("mining_results").count() == 11
     single.release()
+
+
+def test_few_customers_make_few_parts(spark, small_dir):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        assert MiningRun.from_dir(spark, small_dir, **SMALL).customer_features.rdd.getNumPartitions() <= 16
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
